@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# CSV output that reads back to the same values: microsecond times, spaces kept.
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table.
@@ -19,7 +29,7 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -103,3 +103,28 @@ def read_ordered(spark: SparkSession, root: str, name: str,
                  column: str = SOURCE_ROW) -> DataFrame:
     """Read a raw table and number its rows in source order."""
     return with_source_order(read_table(spark, root, name), column)
+
+
+# Text tokens read as missing values in CSV extracts, besides empty fields.
+CSV_NULL_TOKENS = ("NA", "N/A", "null", "NULL", "NaN", "nan", "None")
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headered CSV extract of a raw source with its declared types.
+
+    Columns are read as text and bound to the declared schema by name, not position; each
+    value is converted with ``try_cast`` so a malformed value becomes null instead of failing
+    the load, and the usual missing-value tokens become null.
+    """
+    declared = schema_of(name)
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f.name for f in declared.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{name}: CSV header lacks declared columns {missing}")
+    cols = []
+    for f in declared.fields:
+        raw = F.col(f"`{f.name}`")
+        cleaned = F.when(F.trim(raw).isin(*CSV_NULL_TOKENS) | (F.trim(raw) == ""), None).otherwise(raw)
+        cols.append(cleaned.try_cast(f.dataType).alias(f.name) if f.dataType != T.StringType()
+                    else cleaned.alias(f.name))
+    return text.select(*cols)
