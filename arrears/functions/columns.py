@@ -60,8 +60,17 @@ def known_zone(tz: str | Column) -> Column:
     Spark resolves short ids such as ``IST`` through Java's alias table; strict handling
     treats those as unknown, so names are checked against the IANA list first.
     """
-    tzc = _col(tz)
-    return F.when(tzc.isin(list(iana_zone_names())), tzc)
+    if isinstance(tz, str):
+        # One SQL expression instead of hundreds of separate literals; Catalyst turns the
+        # IN list into a hash-set lookup either way.
+        ref = "`" + tz.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {ref} IN ({_zone_sql_list()}) THEN {ref} END")
+    return F.when(tz.isin(list(iana_zone_names())), tz)
+
+
+@lru_cache(maxsize=1)
+def _zone_sql_list() -> str:
+    return ", ".join("'" + name.replace("'", "''") + "'" for name in iana_zone_names())
 
 
 def to_utc_strict(ts: str | Column, tz: str | Column) -> Column:
