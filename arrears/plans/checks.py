@@ -117,10 +117,13 @@ def agent_session_hours(sessions: DataFrame) -> DataFrame:
                  .withColumn("is_valid", F.coalesce(F.col("session_hours") > 0, F.lit(False)))
 
 
-def session_summary(session_hours: DataFrame) -> DataFrame:
-    """Total, valid and invalid sessions; mean, median and maximum valid hours (2 decimals)."""
+def session_summary(session_hours: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Total, valid and invalid sessions; mean, median and maximum valid hours (2 decimals).
+
+    ``by`` optionally groups the summary (for example by agent).
+    """
     valid_h = F.when(F.col("is_valid"), F.col("session_hours"))
-    return session_hours.agg(
+    return session_hours.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if("is_valid").alias("valid_sessions"),
         F.count_if(~F.col("is_valid")).alias("invalid_sessions"),
@@ -129,11 +132,12 @@ def session_summary(session_hours: DataFrame) -> DataFrame:
         F.round(F.max(valid_h), 2).alias("max_hours"))
 
 
-def ptp_kept_rate(promises: DataFrame) -> DataFrame:
-    """Promise outcomes per created month; open and cancelled promises are not failures."""
+def ptp_kept_rate(promises: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Promise outcomes per created month (and ``by`` columns, such as channel or agent);
+    open and cancelled promises are not failures."""
     deduped = promises.distinct()
     counts = [F.count_if(F.col("status") == s).alias(s.lower()) for s in PTP_STATUSES]
-    return (deduped.groupBy(month_start("created_at").alias("created_month"))
+    return (deduped.groupBy(*(by or []), month_start("created_at").alias("created_month"))
                    .agg(F.count(F.lit(1)).alias("promises"), *counts)
                    .withColumn("kept_rate_pct", pct("kept", F.col("kept") + F.col("broken"))))
 

@@ -37,20 +37,34 @@ def _change_pct(col: str) -> Column:
     return F.try_divide((F.col(col) - prev).cast("double") * 100.0, prev.cast("double"))
 
 
-def monthly_recovery(valid_payments: DataFrame) -> DataFrame:
-    """Recovery, payments and paying accounts per month, gaps filled, with month-on-month change."""
-    per_month = (valid_payments.groupBy(month_start("event_at").alias("month"))
+def monthly_recovery(valid_payments: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Recovery, payments and paying accounts per month, gaps filled, with month-on-month change.
+
+    ``by`` adds grouping columns (for example a segment); each group gets its own gap-free
+    series from its first to its last month.
+    """
+    by = by or []
+    per_month = (valid_payments.groupBy(*by, month_start("event_at").alias("month"))
                                .agg(F.sum("amount").cast(MONEY).alias("recovery"),
                                     F.count(F.lit(1)).alias("payments"),
                                     F.count_distinct("account_id").alias("paying_accounts"))
                                .filter(F.col("month").isNotNull()))
-    spine = month_spine(per_month.agg(F.min("month").alias("first"), F.max("month").alias("last")))
-    filled = (spine.join(per_month, "month", "left")
-                   .select("month", F.coalesce("recovery", _zero_money()).alias("recovery"),
+    bounds = per_month.groupBy(*by).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    spine = bounds.select(*by, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
+                          .alias("month"))
+    keys = [*by, "month"]
+    join_on = [spine[k].eqNullSafe(per_month[k]) for k in keys]
+    filled = (spine.join(per_month, join_on, "left")
+                   .select(*[spine[k] for k in keys],
+                           F.coalesce("recovery", _zero_money()).alias("recovery"),
                            F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
                            F.coalesce("paying_accounts", F.lit(0)).cast("bigint")
                             .alias("paying_accounts")))
-    return filled.withColumn("recovery_change_pct", _change_pct("recovery"))
+    w = Window.partitionBy(*by).orderBy("month") if by else Window.orderBy("month")
+    prev = F.lag("recovery").over(w)
+    return filled.withColumn("recovery_change_pct",
+                             F.try_divide((F.col("recovery") - prev).cast("double") * 100.0,
+                                          prev.cast("double")))
 
 
 def account_profile(accounts: DataFrame) -> DataFrame:
