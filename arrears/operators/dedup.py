@@ -93,14 +93,17 @@ def conflict_flags(df: DataFrame, key: str, cols: list[str], flag: str) -> DataF
 
 
 def distinct_value_counts(df: DataFrame, key: str, cols: dict[str, str],
-                          rows: str | None = None) -> DataFrame:
+                          rows: str | None = None, row_col: str | None = None) -> DataFrame:
     """Per non-null key: exact count of distinct non-null values of each column.
 
-    ``cols`` maps output name to input column; ``rows`` optionally adds the key's row count.
+    ``cols`` maps output name to input column; ``rows`` optionally adds the key's row count,
+    counted over ``row_col`` when given (a never-null column such as the source position).
+    Counting that column keeps this branch's input plan identical to other consumers of the
+    same deduplicated rows, so Spark reuses one shuffle for all of them.
     """
     aggs = []
     if rows:
-        aggs.append(F.count(F.lit(1)).alias(rows))
+        aggs.append(F.count(F.col(row_col) if row_col else F.lit(1)).alias(rows))
     aggs += [F.count_distinct(F.col(src)).alias(out) for out, src in cols.items()]
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 

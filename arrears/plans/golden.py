@@ -106,7 +106,7 @@ def golden_calls(raw: DataFrame, accounts: DataFrame) -> DataFrame:
         survivors, "call_id",
         {"call_accounts": "account_id", "call_times": "event_at",
          "call_agents": "agent_id", "call_statuses": "call_status"},
-        rows="call_id_rows")
+        rows="call_id_rows", row_col=SOURCE_ROW)
     enriched = (survivors.join(stats, "call_id", "left")
                          .withColumn("call_id_conflict_flag",
                                      F.coalesce((F.col("call_id_rows") > 1).cast("int"), F.lit(0)))
@@ -121,15 +121,16 @@ def golden_calls(raw: DataFrame, accounts: DataFrame) -> DataFrame:
 def golden_payments(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     survivors = exact_duplicate_survivors(raw, PAYMENT_COLS)
     resolved = resolve_borrower(survivors, master_borrower(accounts))
-    ref_stats = (survivors.filter(F.col("payment_reference").isNotNull())
-                          .groupBy("payment_reference")
-                          .agg(F.count(F.lit(1)).alias("reference_row_count"),
+    # No null filter here: an equi-join never matches a null reference, so null references
+    # still get null counts, and the unfiltered input lets Spark reuse the dedup shuffle.
+    ref_stats = (survivors.groupBy("payment_reference")
+                          .agg(F.count(SOURCE_ROW).alias("reference_row_count"),
                                F.count_distinct("account_id").alias("reference_account_count")))
     id_stats = distinct_value_counts(
         survivors, "payment_id",
         {"payment_accounts": "account_id", "payment_times": "event_at",
          "payment_statuses": "payment_status"},
-        rows="payment_id_rows")
+        rows="payment_id_rows", row_col=SOURCE_ROW)
     best = most_complete_record(resolved, "payment_id", completeness_score(PAYMENT_SCORED),
                                 "event_at")
     out = (best.join(id_stats, "payment_id", "left")
