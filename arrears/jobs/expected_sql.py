@@ -13,4 +13,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def expected_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Statement per job name. Files named ``_<part>.sql`` are shared CTE fragments, inserted
+    where a statement writes ``/*<part>*/``."""
+    parts = {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
+    out = {}
+    for path in sorted(SQL_DIR.glob("[!_]*.sql")):
+        text = path.read_text()
+        for name, body in parts.items():
+            text = text.replace(f"/*{name}*/", body)
+        out[path.stem] = text
+    return out
