@@ -19,7 +19,12 @@ def expected_sql() -> dict[str, str]:
     out = {}
     for path in sorted(SQL_DIR.glob("[!_]*.sql")):
         text = path.read_text()
-        for name, body in parts.items():
-            text = text.replace(f"/*{name}*/", body)
+        # Fragments may use other fragments, so substitute until none is left.
+        for _ in range(len(parts) + 1):
+            before = text
+            for name in sorted(parts):
+                text = text.replace(f"/*{name}*/", parts[name])
+            if text == before:
+                break
         out[path.stem] = text
     return out
