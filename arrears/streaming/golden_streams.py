@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
+from arrears.session import checkpoint_dir, shared_root
 from arrears.sources.tables import SOURCE_ROW, schema_of
 
 
@@ -26,15 +27,13 @@ def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
                   .withColumn("__row", F.col("_metadata.row_index")))
 
 
-def number_batch(spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
+def number_batch(batch: DataFrame, before: int) -> DataFrame:
     """Give batch rows their source position, assuming files land in name order.
 
-    Position = rows already staged + rows of this batch's files with smaller names + index in
-    file + 1. The per-file counts are one row per file.
+    Position = rows staged by earlier batches + rows of this batch's files with smaller names
+    + index in file + 1. The per-file counts are one row per file.
     """
     from pyspark.sql import Window
-    before = (spark.read.parquet(staging).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-              if inc.path_exists(spark, staging) else 0)
     per_file = batch.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
     ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("__file", (F.coalesce(F.sum("__rows").over(ordered), F.lit(0))
@@ -44,20 +43,58 @@ def number_batch(spark: SparkSession, batch: DataFrame, staging: str) -> DataFra
                  .drop("__file", "__row", "__offset"))
 
 
-def payments_stream(spark: SparkSession, folder: str, accounts: DataFrame, state: str,
-                    checkpoint: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the stream that maintains golden payments under ``state``; returns the query."""
+def _log_path(state: str) -> str:
+    return f"{state}/batch_log"
+
+
+def rows_before(spark: SparkSession, state: str) -> int:
+    """Rows staged by all logged batches (read from the small batch log, not the history)."""
+    if not inc.path_exists(spark, _log_path(state)):
+        return 0
+    total = spark.read.parquet(_log_path(state)).agg(F.sum("rows")).first()[0]
+    return int(total or 0)
+
+
+def log_batch(spark: SparkSession, state: str, key: str, rows: int) -> None:
+    """Record a staged batch once; a replayed batch is already logged and is skipped."""
+    path = _log_path(state)
+    if inc.path_exists(spark, path) and \
+            spark.read.parquet(path).filter(F.col("batch") == key).limit(1).count() > 0:
+        return
+    spark.createDataFrame([(key, rows)], "batch string, rows long").write.mode("append").parquet(path)
+
+
+def numbered_batch(spark: SparkSession, state: str, batch: DataFrame, key: str) -> DataFrame:
+    """The batch with source positions: reused from staging when the batch is a replay."""
     staging = f"{state}/staging"
+    checkpoint_dir(spark, shared_root(spark) + "/checkpoints")
+    if inc.path_exists(spark, staging) and \
+            spark.read.parquet(staging).filter(F.col("batch") == key).limit(1).count() > 0:
+        # Checkpointed first: the refresh re-stages this batch into the partition it came from.
+        staged = spark.read.parquet(staging).filter(F.col("batch") == key).drop("batch")
+        return staged.checkpoint(eager=True)
+    return number_batch(batch, rows_before(spark, state)).checkpoint(eager=True)
+
+
+def payments_batch_handler(spark: SparkSession, state: str, accounts: DataFrame):
+    """The ``foreachBatch`` function of the payments stream (idempotent per batch id)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         key = f"stream={batch_id}"
-        # A replayed batch reuses the positions it was staged with.
-        numbered = (spark.read.parquet(staging).filter(F.col("batch") == key).drop("batch")
-                    if _staged(spark, staging, batch_id) else number_batch(spark, batch, staging))
-        inc.refresh_golden_payments(spark, state, numbered.checkpoint(eager=True), key, accounts)
+        numbered = numbered_batch(spark, state, batch, key)
+        inc.refresh_golden_payments(spark, state, numbered, key, accounts)
+        log_batch(spark, state, key, numbered.count())
+
+    return apply
+
+
+def payments_stream(spark: SparkSession, folder: str, accounts: DataFrame, state: str,
+                    checkpoint: str, file_glob: str | None = None,
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the stream that maintains golden payments under ``state``; returns the query."""
+    apply = payments_batch_handler(spark, state, accounts)
 
     stream = file_stream(spark, folder, "payments", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -65,12 +102,6 @@ def payments_stream(spark: SparkSession, folder: str, accounts: DataFrame, state
     return writer.start()
 
 
-def _staged(spark: SparkSession, staging: str, batch_id: int) -> bool:
-    if not inc.path_exists(spark, staging):
-        return False
-    return spark.read.parquet(staging).filter(F.col("batch") == f"stream={batch_id}").limit(1).count() > 0
-
-
 def refresh_golden_calls(spark: SparkSession, state: str, batch: DataFrame, batch_id: str,
                          accounts: DataFrame) -> None:
     """Stage raw calls and upsert golden calls of every call id they touch."""
@@ -89,15 +120,13 @@ def calls_stream(spark: SparkSession, folder: str, accounts: DataFrame, state: s
                  checkpoint: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that appends calls into golden calls; returns the query."""
-    staging = f"{state}/staging"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         key = f"stream={batch_id}"
-        numbered = (spark.read.parquet(staging).filter(F.col("batch") == key).drop("batch")
-                    if _staged(spark, staging, batch_id) else number_batch(spark, batch, staging))
-        refresh_golden_calls(spark, state, numbered.checkpoint(eager=True), key, accounts)
+        numbered = numbered_batch(spark, state, batch, key)
+        refresh_golden_calls(spark, state, numbered, key, accounts)
+        log_batch(spark, state, key, numbered.count())
 
     stream = file_stream(spark, folder, "calls", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

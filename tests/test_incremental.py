@@ -92,3 +92,21 @@ def test_status_stream_equals_current_status(spark, small, tmp_path):
     expected = account_current_status(read_table(spark, small, "account_status_history"),
                                       "9999-12-31 00:00:00")
     assert rows_of(got, expected.columns) == rows_of(expected)
+
+
+def test_replayed_stream_batch_changes_nothing(spark, small, tmp_path):
+    """A micro-batch applied twice (a stop before its commit) leaves the same table."""
+    accounts = read_table(spark, small, "accounts")
+    raw = (read_table(spark, small, "payments")
+           .withColumn("__file", F.col("_metadata.file_path"))
+           .withColumn("__row", F.col("_metadata.row_index")))
+    first = raw.filter("ingested_at <= '2026-05-01'")
+    second = raw.filter("ingested_at > '2026-05-01'")
+    state = str(tmp_path / "replay")
+    apply = gs.payments_batch_handler(spark, state, accounts)
+    apply(first, 0)
+    apply(second, 1)
+    once = rows_of(inc.read_table(spark, f"{state}/golden"))
+    apply(second, 1)
+    assert rows_of(inc.read_table(spark, f"{state}/golden")) == once
+    assert gs.rows_before(spark, state) == raw.count()
