@@ -86,3 +86,16 @@ def test_dedup_is_idempotent(spark, small):
     from arrears.plans.clean import clean_calls
     once = clean_calls(read_table(spark, small, "calls"))
     assert rows_of(clean_calls(once)) == rows_of(once)
+
+
+def test_run_audit_appends_once_per_run(spark, small, tmp_path):
+    from arrears.jobs.monitoring import run_audit
+    table = str(tmp_path / "audit")
+    a = run_audit(spark, small, run_id="r1", table=table).collect()
+    run_audit(spark, small, run_id="r1", table=table)
+    run_audit(spark, small, run_id="r2", table=table)
+    stored = spark.read.parquet(table)
+    assert stored.filter("run_id = 'r1'").count() == len(a) == 5
+    assert stored.count() == 10
+    for r in a:
+        assert r["source_rows"] >= r["rejected_rows"] + r["corrected_rows"] + r["golden_rows"]
