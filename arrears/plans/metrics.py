@@ -296,8 +296,12 @@ def simpsons_check(valid_payments: DataFrame, accounts: DataFrame) -> DataFrame:
     seg_rec = (valid_payments.join(profile.select("account_id", "risk_segment"), "account_id")
                              .groupBy("risk_segment", month_start("event_at").alias("month"))
                              .agg(F.sum("amount").alias("recovery")))
-    seg = (seg_elig.join(seg_rec, ["risk_segment", "month"], "left")
-                   .withColumn("recovery", F.coalesce("recovery", _zero_money())))
+    # A null segment is its own group, so the join is null-safe.
+    on = (seg_elig["risk_segment"].eqNullSafe(seg_rec["risk_segment"])
+          & (seg_elig["month"] == seg_rec["month"]))
+    seg = (seg_elig.join(seg_rec, on, "left")
+                   .select(seg_elig["risk_segment"], seg_elig["month"], "eligible_accounts",
+                           F.coalesce(seg_rec["recovery"], _zero_money()).alias("recovery")))
     pooled = seg.groupBy("month").agg(F.sum("recovery").alias("recovery"),
                                       F.sum("eligible_accounts").alias("eligible_accounts"))
     w_seg = Window.partitionBy("risk_segment").orderBy("month")
