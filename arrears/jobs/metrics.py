@@ -133,3 +133,23 @@ def selection_survivorship(spark: SparkSession, root: str) -> DataFrame:
                                       "2026-08-31 23:59:59")
     return m.selection_survivorship(spine, raw(spark, root, "calls"), valid_payments(spark, root),
                                     status)
+
+
+def attribution_by_month(spark: SparkSession, root: str, window_days: int = 30) -> DataFrame:
+    """Latest-touch channel mix of successful payments per payment month."""
+    return a.attribution_by_month(latest_touch_attribution(spark, root, window_days))
+
+
+def agent_ptp_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Promise outcomes and kept rate per agent and created month."""
+    return k.ptp_kept_rate(raw(spark, root, "promises_to_pay"), by=["agent_id"])
+
+
+def promise_channel_kept_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Promise outcomes and kept rate per promise channel and created month."""
+    return k.ptp_kept_rate(raw(spark, root, "promises_to_pay"), by=["channel"])
+
+
+def field_visit_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Field visits scheduled and made per agent and month, with outcome counts."""
+    return m.field_visit_outcomes(raw(spark, root, "field_visits"))

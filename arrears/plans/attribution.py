@@ -146,3 +146,13 @@ def any_touch(valid_payments: DataFrame, touches: DataFrame,
                       "payments", "recovery",
                       pct("recovery", "__total").alias("value_share_pct"),
                       pct("payments", "__n").alias("payment_share_pct"))
+
+
+def attribution_by_month(attributed: DataFrame) -> DataFrame:
+    """Latest-touch payments, recovery and value share per payment month and channel."""
+    per = (attributed.groupBy(F.trunc(F.to_date("pay_at"), "month").alias("month"), "channel")
+                     .agg(F.count(F.lit(1)).alias("payments"),
+                          F.sum("amount").cast("decimal(28,2)").alias("recovery")))
+    tot = _with_total(per, {"__total": "recovery"}, ["month"])
+    return tot.select("month", "channel", "payments", "recovery",
+                      pct("recovery", "__total").alias("share_pct"))

@@ -350,3 +350,18 @@ def selection_survivorship(spine: DataFrame, calls: DataFrame, valid_payments: D
                     F.avg("dpd").alias("mean_dpd"),
                     F.sum("recovery").cast(MONEY).alias("recovery"))
                .withColumn("recovery_per_account", ratio("recovery", "accounts")))
+
+
+# Field-visit outcomes counted separately, compared exactly.
+VISIT_MET = "MET_BORROWER"
+VISIT_PAID = "PAID_ON_SPOT"
+
+
+def field_visit_outcomes(visits: DataFrame) -> DataFrame:
+    """Scheduled and completed field visits per agent and scheduled month, with outcomes."""
+    made = F.col("visited_at").isNotNull()
+    return (visits.groupBy("agent_id", month_start("scheduled_at").alias("month"))
+                  .agg(F.count(F.lit(1)).alias("visits"), F.count_if(made).alias("visited"),
+                       F.count_if(F.col("outcome") == VISIT_MET).alias("met_borrower"),
+                       F.count_if(F.col("outcome") == VISIT_PAID).alias("paid_on_spot"))
+                  .withColumn("completion_rate", ratio("visited", "visits")))
