@@ -153,3 +153,8 @@ def promise_channel_kept_rate(spark: SparkSession, root: str) -> DataFrame:
 def field_visit_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Field visits scheduled and made per agent and month, with outcome counts."""
     return m.field_visit_outcomes(raw(spark, root, "field_visits"))
+
+
+def promise_to_payment_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each promise with the money paid on its account between creation and the promised date."""
+    return a.promise_payment_match(raw(spark, root, "promises_to_pay"), valid_payments(spark, root))

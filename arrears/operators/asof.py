@@ -98,3 +98,24 @@ def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_time: str
                          .select("__l", F.coalesce("__in", "__prev").alias(match)))
     out = matched.unionByName(lt_bad.select("__l", F.lit(None).cast(r_type).alias(match)))
     return out.select("__l.*", match)
+
+
+def running_total(df: DataFrame, by: list[str], ts: str, value: str, order: str,
+                  out: str = "running_total", bucket_unit: str = "DAY") -> DataFrame:
+    """Running sum of ``value`` per key in (``ts``, ``order``) order, including the current row.
+
+    Computed per time bucket: a window inside each (key, bucket) plus the totals of earlier
+    buckets from a window over one row per bucket, so a very busy key is not one task.
+    """
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    b = df.withColumn("__b", F.timestamp_diff(bucket_unit, epoch, F.col(ts)))
+    w_in = (Window.partitionBy(*by, "__b").orderBy(ts, order)
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = b.groupBy(*by, "__b").agg(F.sum(value).alias("__bucket_total"))
+    w_prev = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*by, "__b", F.coalesce(F.sum("__bucket_total").over(w_prev),
+                                                  F.lit(0)).alias("__before"))
+    return (b.withColumn("__in", F.sum(value).over(w_in))
+             .join(before, [*by, "__b"])
+             .withColumn(out, F.col("__before") + F.col("__in"))
+             .drop("__b", "__in", "__before"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import pct, whole_days_between
-from arrears.operators.asof import asof_latest
+from arrears.operators.asof import asof_latest, running_total
 
 NO_TOUCH = "NO_PRIOR_INTERACTION"
 # Touch channels of the timeline.
@@ -156,3 +156,34 @@ def attribution_by_month(attributed: DataFrame) -> DataFrame:
     tot = _with_total(per, {"__total": "recovery"}, ["month"])
     return tot.select("month", "channel", "payments", "recovery",
                       pct("recovery", "__total").alias("share_pct"))
+
+
+def promise_payment_match(promises: DataFrame, valid_payments: DataFrame) -> DataFrame:
+    """Each promise with the successful payments made on its account from its creation to the
+    end of its promised date, and whether that money covers the promised amount.
+
+    Paid amount = C(end) - C(created_at), where C(t) is the account's cumulative recovery
+    strictly before t, read with the as-of join from a running total. No promise is paired
+    with individual payments.
+    """
+    pays = valid_payments.select("account_id", F.col("event_at_utc").alias("pay_at"), "payment_id",
+                                 F.col("amount").cast("decimal(28,2)").alias("amount"))
+    cum = (running_total(pays, ["account_id"], "pay_at", "amount", "payment_id", "cum")
+           .withColumn("neg_cum", -F.col("cum")))
+    tick = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
+    base = (promises.distinct()
+                    .withColumn("__start", F.col("created_at") - tick)
+                    .withColumn("__end", F.col("promised_at") + F.make_dt_interval(F.lit(1)) - tick))
+
+    def cumulative_at(df: DataFrame, t: str, name: str) -> DataFrame:
+        j = asof_latest(df, cum, ["account_id"], t, "pay_at", ["cum", "neg_cum"],
+                        prefer=["neg_cum"], match="__m")
+        return j.withColumn(name, F.coalesce(F.col("__m.cum"), F.lit(0).cast("decimal(38,2)"))).drop("__m")
+
+    both = cumulative_at(cumulative_at(base, "__start", "__c0"), "__end", "__c1")
+    paid = F.when(F.col("promised_at").isNotNull() & F.col("created_at").isNotNull(),
+                  (F.col("__c1") - F.col("__c0")).cast("decimal(28,2)"))
+    out = both.withColumn("paid_amount", paid)
+    kept = (F.col("paid_amount") >= F.col("promised_amount")) & (F.col("promised_amount") > 0)
+    return out.select("ptp_id", "account_id", "created_at", "promised_at", "promised_amount", "status",
+                      "paid_amount", F.coalesce(kept, F.lit(False)).alias("kept_by_payment"))

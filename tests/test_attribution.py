@@ -104,3 +104,16 @@ def test_attribution_sums_to_recovery(spark, small):
     total = common.valid_payments(spark, small).agg(F.sum("amount")).first()[0]
     summed = metrics.attribution_summary(spark, small).agg(F.sum("recovery")).first()[0]
     assert total == summed
+
+
+def test_running_total_matches_brute_force_across_buckets(spark):
+    from arrears.operators.asof import running_total
+    rng = random.Random(11)
+    base = dt.datetime(2026, 1, 1)
+    rows = [(rng.choice(["HOT", "HOT", "HOT", "A", "B"]), base + dt.timedelta(hours=rng.randrange(0, 2000)),
+             f"P{i:04d}", rng.randrange(1, 100)) for i in range(800)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id string, v long")
+    got = {r["id"]: r["cum"] for r in running_total(df, ["k"], "t", "v", "id", "cum").collect()}
+    for k, t, i, _ in rows:
+        expected = sum(v for k2, t2, i2, v in rows if k2 == k and (t2, i2) <= (t, i))
+        assert got[i] == expected
