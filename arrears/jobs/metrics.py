@@ -158,3 +158,9 @@ def field_visit_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def promise_to_payment_match(spark: SparkSession, root: str) -> DataFrame:
     """Each promise with the money paid on its account between creation and the promised date."""
     return a.promise_payment_match(raw(spark, root, "promises_to_pay"), valid_payments(spark, root))
+
+
+def agent_leaderboard(spark: SparkSession, root: str, min_hours: float = 20.0,
+                      top: int = 5) -> DataFrame:
+    """Monthly top agents by latest-touch recovery per logged hour (minimum hours apply)."""
+    return m.agent_leaderboard(recovery_per_agent_hour(spark, root), min_hours, top)

@@ -365,3 +365,13 @@ def field_visit_outcomes(visits: DataFrame) -> DataFrame:
                        F.count_if(F.col("outcome") == VISIT_MET).alias("met_borrower"),
                        F.count_if(F.col("outcome") == VISIT_PAID).alias("paid_on_spot"))
                   .withColumn("completion_rate", ratio("visited", "visits")))
+
+
+def agent_leaderboard(per_agent_month: DataFrame, min_hours: float, top: int) -> DataFrame:
+    """Top ``top`` agents per month by recovery per logged hour, among agents with at least
+    ``min_hours`` logged hours; ties share a rank and all tied agents are kept."""
+    eligible = per_agent_month.filter(F.col("logged_hours") >= F.lit(float(min_hours)))
+    w = Window.partitionBy("month").orderBy(F.col("recovery_per_hour").desc())
+    return (eligible.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= top)
+                    .select("month", "rank", "agent_id", "associated_recovery", "logged_hours",
+                            "recovery_per_hour"))
