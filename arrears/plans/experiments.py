@@ -150,7 +150,7 @@ def pre_trend(valid_payments: DataFrame, arms: DataFrame, months: list[str]) ->
 
 def pilot_decision(balance: DataFrame, did: DataFrame, matched: DataFrame, matched_effect: DataFrame,
                    trend: DataFrame, max_abs_smd: float, max_trend_gap_share: float) -> DataFrame:
-    """Decision table: each check with its value, threshold and pass flag, then the verdict."""
+    """Decision table: each check with its value, threshold and pass flag, then the decision."""
     bal = balance.agg(F.max(F.abs("smd")).alias("v")).select(
         F.lit("max_abs_smd").alias("check"), "v", F.lit(max_abs_smd).alias("threshold"),
         (F.col("v") <= F.lit(max_abs_smd)).alias("passed"))
@@ -171,8 +171,8 @@ def pilot_decision(balance: DataFrame, did: DataFrame, matched: DataFrame, match
     meff = matched_effect.select(F.lit("matched_did").alias("check"), F.col("matched_did").alias("v"),
                                  F.lit(0.0).alias("threshold"), (F.col("matched_did") > 0).alias("passed"))
     checks = bal.unionByName(cov).unionByName(est).unionByName(meff).unionByName(trend_row)
-    verdict = checks.agg(F.lit("decision").alias("check"),
+    decision = checks.agg(F.lit("decision").alias("check"),
                          F.lit(None).cast("double").alias("v"),
                          F.lit(None).cast("double").alias("threshold"),
                          F.bool_and(F.coalesce("passed", F.lit(False))).alias("passed"))
-    return checks.unionByName(verdict).withColumnRenamed("v", "value")
+    return checks.unionByName(decision).withColumnRenamed("v", "value")

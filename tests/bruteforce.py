@@ -1,4 +1,4 @@
-"""Plain pandas versions of the golden and clean rules, used as test oracles.
+"""Plain pandas versions of the golden and clean rules, used as expected results in tests.
 
 Tables are read with pyarrow, which keeps file row order, so "source order" is exact.
 These run only on small test tables.
