@@ -7,7 +7,7 @@ the bucketed as-of join; a window of N days then decides whether that touch coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import pct, whole_days_between
@@ -78,13 +78,12 @@ def latest_touch(valid_payments: DataFrame, touches: DataFrame, window_days: int
 
 
 def _with_total(df: DataFrame, measures: dict[str, str], by: list[str]) -> DataFrame:
-    """Join each row with totals over ``by`` groups (a small grouped aggregate)."""
-    sums = [F.sum(src).alias(out) for out, src in measures.items()]
-    if by:
-        return df.join(df.groupBy(*by).agg(*sums), by)
-    # One total row, joined on a constant key.
-    total = df.agg(*sums).withColumn("__k", F.lit(1))
-    return df.withColumn("__k", F.lit(1)).join(total, "__k").drop("__k")
+    """Add totals over ``by`` groups (all rows when empty) to each row of a small table."""
+    # Totals are window sums over the small per-group table (one row per channel and window).
+    w = Window.partitionBy(*by)
+    for out, src in measures.items():
+        df = df.withColumn(out, F.sum(src).over(w))
+    return df
 
 
 def attribution_summary(attributed: DataFrame) -> DataFrame:

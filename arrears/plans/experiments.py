@@ -6,7 +6,7 @@ each check next to its threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import month_start
@@ -102,13 +102,14 @@ def matched_controls(spine: DataFrame, arms: DataFrame, dpd_edges: list[int],
                                       band("outstanding_amount", outstanding_edges).cast("string"))
                           .alias("stratum")))
     t, c = F.col("arm") == TREATMENT, F.col("arm") == CONTROL
+    both = (F.col("n_t") > 0) & (F.col("n_c") > 0)
+    # Matched totals are window sums over the strata table (one row per stratum).
+    everything = Window.partitionBy()
     strata = (units.groupBy("stratum")
-                   .agg(F.count_if(t).alias("n_t"), F.count_if(c).alias("n_c")))
-    matched_tot = (strata.filter((F.col("n_t") > 0) & (F.col("n_c") > 0))
-                         .agg(F.sum("n_t").alias("__mt"), F.sum("n_c").alias("__mc"))
-                         .withColumn("__k", F.lit(1)))
-    out = (units.join(strata, "stratum").withColumn("__k", F.lit(1)).join(matched_tot, "__k")
-                .withColumn("matched", (F.col("n_t") > 0) & (F.col("n_c") > 0)))
+                   .agg(F.count_if(t).alias("n_t"), F.count_if(c).alias("n_c"))
+                   .withColumn("__mt", F.sum(F.when(both, F.col("n_t"))).over(everything))
+                   .withColumn("__mc", F.sum(F.when(both, F.col("n_c"))).over(everything)))
+    out = units.join(strata, "stratum").withColumn("matched", both)
     weight = (F.when(~F.col("matched"), F.lit(0.0))
                .when(t, F.lit(1.0))
                .otherwise((F.col("n_t") / F.col("n_c")) * (F.col("__mc") / F.col("__mt"))))

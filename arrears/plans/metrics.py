@@ -313,9 +313,8 @@ def simpsons_check(valid_payments: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count_if(F.col("change") > 0).cast("int").alias("segments_up"),
         F.count_if(F.col("change") < 0).cast("int").alias("segments_down"),
         F.count_if(F.col("change").isNotNull()).alias("__defined"))
-    first = pooled.agg(F.min("month").alias("__first"))
-    out = (pooled.join(counts, "month", "left").withColumn("__k", F.lit(1))
-                 .join(first.withColumn("__k", F.lit(1)), "__k")
+    out = (pooled.join(counts, "month", "left")
+                 .withColumn("__first", F.min("month").over(Window.partitionBy()))
                  .filter(F.col("month") > F.col("__first")))
     up, down = F.coalesce("segments_up", F.lit(0)), F.coalesce("segments_down", F.lit(0))
     defined = F.coalesce("__defined", F.lit(0))
