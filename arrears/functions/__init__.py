@@ -13,3 +13,8 @@ from arrears.functions.columns import (
     to_utc_strict,
     whole_days_between,
 )
+
+__all__ = [
+    "completeness_score", "crore", "hours_between", "is_valid_recovery", "known_zone",
+    "lenient_timestamp", "month_start", "pct", "ratio", "to_utc_strict", "whole_days_between",
+]

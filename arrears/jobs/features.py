@@ -13,7 +13,6 @@ from arrears.plans import experiments as x
 from arrears.plans import features as f
 from arrears.plans import golden as g
 from arrears.session import run_folder
-from arrears.sources.sinks import write_and_read
 
 # Default as-of time of the feature jobs (just after the event span).
 DEFAULT_AS_OF = "2026-09-01 00:00:00"
@@ -125,6 +124,3 @@ def pilot_evaluation(spark: SparkSession, root: str, max_abs_smd: float = 0.1,
                             x.weighted_did(outcomes, matches), trend, max_abs_smd,
                             max_trend_gap_share)
 
-
-def write_feature_snapshot(spark: SparkSession, root: str, as_of: str, folder: str) -> DataFrame:
-    return write_and_read(feature_table(spark, root, as_of), folder)

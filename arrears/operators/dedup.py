@@ -127,13 +127,20 @@ def non_unique_value_flag(df: DataFrame, raw: DataFrame, col: str, flag: str) ->
 
 
 def reference_collisions(df: DataFrame, ref: str, owner: str, rows: str, owners: str,
-                         flag: str) -> DataFrame:
+                         flag: str, target: DataFrame | None = None,
+                         row_col: str | None = None) -> DataFrame:
     """Attach per-reference row and distinct-owner counts and a collision flag.
 
-    A reference collides when it is on more than one row and more than one distinct
-    non-null owner. Null references get null counts and flag 0.
+    Counts are taken over ``df`` and attached to ``target`` (``df`` itself by default). A
+    reference collides when it is on more than one row and more than one distinct non-null
+    owner. Null references get null counts and flag 0: no null filter is applied, because an
+    equi-join never matches a null reference, and leaving the input unfiltered lets Spark
+    reuse an upstream shuffle of ``df``. ``row_col`` counts a never-null column for the same
+    reason.
     """
-    stats = (df.filter(F.col(ref).isNotNull()).groupBy(ref)
-               .agg(F.count(F.lit(1)).alias(rows), F.count_distinct(owner).alias(owners)))
-    return (df.join(stats, ref, "left")
-              .withColumn(flag, F.when((F.col(rows) > 1) & (F.col(owners) > 1), 1).otherwise(0)))
+    stats = (df.groupBy(ref)
+               .agg(F.count(F.col(row_col) if row_col else F.lit(1)).alias(rows),
+                    F.count_distinct(owner).alias(owners)))
+    base = df if target is None else target
+    return (base.join(stats, ref, "left")
+                .withColumn(flag, F.when((F.col(rows) > 1) & (F.col(owners) > 1), 1).otherwise(0)))

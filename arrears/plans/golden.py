@@ -121,11 +121,6 @@ def golden_calls(raw: DataFrame, accounts: DataFrame) -> DataFrame:
 def golden_payments(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     survivors = exact_duplicate_survivors(raw, PAYMENT_COLS)
     resolved = resolve_borrower(survivors, master_borrower(accounts))
-    # No null filter here: an equi-join never matches a null reference, so null references
-    # still get null counts, and the unfiltered input lets Spark reuse the dedup shuffle.
-    ref_stats = (survivors.groupBy("payment_reference")
-                          .agg(F.count(SOURCE_ROW).alias("reference_row_count"),
-                               F.count_distinct("account_id").alias("reference_account_count")))
     id_stats = distinct_value_counts(
         survivors, "payment_id",
         {"payment_accounts": "account_id", "payment_times": "event_at",
@@ -133,23 +128,18 @@ def golden_payments(raw: DataFrame, accounts: DataFrame) -> DataFrame:
         rows="payment_id_rows", row_col=SOURCE_ROW)
     best = most_complete_record(resolved, "payment_id", completeness_score(PAYMENT_SCORED),
                                 "event_at")
-    out = (best.join(id_stats, "payment_id", "left")
-               .join(ref_stats, "payment_reference", "left")
+    with_ids = best.join(id_stats, "payment_id", "left")
+    out = (reference_collisions(survivors, "payment_reference", "account_id", "reference_row_count",
+                                "reference_account_count", "payment_reference_collision_flag",
+                                target=with_ids, row_col=SOURCE_ROW)
                .withColumn("payment_id_conflict_flag",
                            F.coalesce((F.col("payment_id_rows") > 1).cast("int"), F.lit(0)))
-               .withColumn("payment_reference_collision_flag",
-                           F.when((F.col("reference_row_count") > 1)
-                                  & (F.col("reference_account_count") > 1), 1).otherwise(0))
                .withColumn("is_valid_recovery", is_valid_recovery())
                .withColumn("exact_duplicate_flag", F.lit(0))
                .withColumn("event_at_utc", F.col("event_at")))
     return out.select(*GOLDEN_PAYMENT_COLS)
 
 
-def payment_survivor_stats(raw: DataFrame) -> DataFrame:
-    """Exact-dedup survivors of payments with their copy counts (for audits)."""
-    return exact_duplicate_survivors(raw, PAYMENT_COLS, copies="__copies")
-
 
 # ---------------------------------------------------------------- audit tables
 

@@ -21,11 +21,6 @@ def _zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def month_spine(first_last: DataFrame) -> DataFrame:
-    """Gap-free months from a one-row frame with ``first`` and ``last`` month dates."""
-    return first_last.select(F.explode(F.sequence("first", "last",
-                                                  F.expr("INTERVAL 1 MONTH"))).alias("month"))
-
 
 def fixed_spine(start: str, end: str, step: str, name: str) -> Column:
     return F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"),
