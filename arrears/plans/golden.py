@@ -156,49 +156,54 @@ AUDIT_NOTES = {
 }
 
 
-def _conflicting_ids(dataset: str, golden: DataFrame) -> DataFrame:
+def _conflicting_ids(dataset: str):
+    """Aggregate counting the ids the audit reports as conflicting for ``dataset``."""
     if dataset == "borrowers":
-        return golden.agg(F.count_if(F.col("borrower_profile_conflict_flag") == 1).alias("n"))
+        return F.count_if(F.col("borrower_profile_conflict_flag") == 1)
     if dataset == "agents":
-        return golden.agg(F.count_if(F.col("agent_profile_conflict_flag") == 1).alias("n"))
+        return F.count_if(F.col("agent_profile_conflict_flag") == 1)
     if dataset == "calls":
-        return golden.filter(F.col("call_id_conflict_flag") == 1) \
-                     .agg(F.count_distinct("call_id").alias("n"))
+        return F.count_distinct(F.when(F.col("call_id_conflict_flag") == 1, F.col("call_id")))
     if dataset == "payments":
-        return golden.agg(F.count_if(F.col("payment_id_conflict_flag") == 1).alias("n"))
-    return golden.limit(0).agg(F.lit(0).cast("bigint").alias("n"))
+        return F.count_if(F.col("payment_id_conflict_flag") == 1)
+    return F.lit(0).cast("bigint")
 
 
 def data_quality_audit(raw: dict[str, DataFrame], golden: dict[str, DataFrame]) -> DataFrame:
     """Per entity: raw against golden rows, exact copies removed, conflicting ids, null keys.
 
-    Every figure is a one-row aggregate tagged with its dataset name and joined on that name,
-    so the result is five rows however large the inputs are.
+    Raw figures come from one aggregation chain (distinct rows with their copy counts), golden
+    figures from one aggregation; the partial rows are stacked and merged by dataset, so the
+    result is five rows without any join, however large the inputs are.
     """
     parts = []
     for name in AUDIT_DATASETS:
         key = AUDIT_KEYS[name]
         r = raw[name]
-        raw_stats = r.agg(F.count(F.lit(1)).alias("raw_rows"),
-                          F.count_if(F.col(key).isNull()).alias("null_key_rows"))
         if name in AUDIT_DEDUP_COLS:
-            distinct = r.select(*AUDIT_DEDUP_COLS[name]).distinct() \
-                        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+            copies = r.groupBy(*AUDIT_DEDUP_COLS[name]).agg(F.count(F.lit(1)).alias("__n"))
+            raw_part = copies.agg(
+                F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+                F.count(F.lit(1)).alias("distinct_rows"),
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0))
+                 .cast("bigint").alias("null_key_rows"))
         else:
-            distinct = r.agg(F.count(F.lit(1)).alias("distinct_rows"))
-        gold = golden[name].agg(F.count(F.lit(1)).alias("golden_rows"))
-        conflicts = _conflicting_ids(name, golden[name])
+            raw_part = r.agg(F.count(F.lit(1)).alias("raw_rows"),
+                             F.count(F.lit(1)).alias("distinct_rows"),
+                             F.count_if(F.col(key).isNull()).alias("null_key_rows"))
+        gold_part = golden[name].agg(F.count(F.lit(1)).alias("golden_rows"),
+                                     _conflicting_ids(name).cast("bigint")
+                                     .alias("conflicting_identifier_rows_flagged"))
         tag = F.lit(name).alias("dataset")
-        row = (raw_stats.select(tag, "*")
-               .join(distinct.select(tag, "*"), "dataset")
-               .join(gold.select(tag, "*"), "dataset")
-               .join(conflicts.select(tag, F.col("n").cast("bigint")
-                                      .alias("conflicting_identifier_rows_flagged")), "dataset"))
-        parts.append(row)
-    out = parts[0]
+        parts.append(raw_part.select(tag, "*"))
+        parts.append(gold_part.select(tag, "*"))
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    merged = stacked.groupBy("dataset").agg(
+        *[F.max(c).alias(c) for c in ("raw_rows", "distinct_rows", "null_key_rows", "golden_rows",
+                                      "conflicting_identifier_rows_flagged")])
+    return merged.select(
         "dataset", "raw_rows", "golden_rows",
         (F.col("raw_rows") - F.col("golden_rows")).alias("rows_removed"),
         (F.col("raw_rows") - F.col("distinct_rows")).alias("exact_duplicate_rows_removed"),
@@ -228,9 +233,12 @@ def cleaning_impact(audit: DataFrame, raw_payments: DataFrame,
                           F.col("raw_rows").cast("double").alias("raw_value"),
                           F.col("golden_rows").cast("double").alias("golden_value"))
     tag = F.lit("successful_payment_amount").alias("metric")
-    raw_amt = successful_amount(raw_payments).select(tag, F.col("amount").alias("raw_amount"))
-    gold_amt = successful_amount(golden_payments_df).select(tag, F.col("amount").alias("golden_amount"))
-    money = raw_amt.join(gold_amt, "metric").select(
+    stacked = (successful_amount(raw_payments).select(tag, F.col("amount").alias("raw_amount"))
+               .unionByName(successful_amount(golden_payments_df)
+                            .select(tag, F.col("amount").alias("golden_amount")),
+                            allowMissingColumns=True))
+    money = stacked.groupBy("metric").agg(F.max("raw_amount").alias("raw_amount"),
+                                          F.max("golden_amount").alias("golden_amount")).select(
         "metric", F.col("raw_amount").cast("double").alias("raw_value"),
         F.col("golden_amount").cast("double").alias("golden_value"),
         (F.col("golden_amount") - F.col("raw_amount")).cast("double").alias("delta"))
