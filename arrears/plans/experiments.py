@@ -162,8 +162,10 @@ def pilot_decision(balance: DataFrame, did: DataFrame, matched: DataFrame, match
         F.lit("did_per_account_month").alias("check"), F.col("change").alias("v"),
         F.lit(0.0).alias("threshold"), (F.col("change") > 0).alias("passed"))
     ctl = did.filter(f"arm = '{CONTROL}'").select(F.abs("pre_mean").alias("__base"))
-    trend_row = (trend.withColumn("__k", F.lit(1))
-                      .join(ctl.withColumn("__k", F.lit(1)), "__k")
+    trend_base = (trend.unionByName(ctl, allowMissingColumns=True)
+                       .agg(F.max("pre_trend_slope_gap").alias("pre_trend_slope_gap"),
+                            F.max("__base").alias("__base")))
+    trend_row = (trend_base
                       .select(F.lit("pre_trend_slope_gap").alias("check"),
                               F.col("pre_trend_slope_gap").alias("v"),
                               (F.col("__base") * max_trend_gap_share).alias("threshold"),

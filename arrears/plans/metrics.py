@@ -80,11 +80,17 @@ def eligible_by_month(profile: DataFrame, months: DataFrame, by: list[str] | Non
     opened = (profile.groupBy(*by, month_start("opened_at").alias("month"))
                      .agg(F.count(F.lit(1)).alias("__n"),
                           F.sum("outstanding_amount").alias("__out")))
-    groups = opened.select(*by).distinct() if by else None
     spine = months.select("month")
-    if groups is not None:
-        # Months x groups: both sides are tiny (months in the series, distinct segments).
-        spine = spine.withColumn("__k", F.lit(1)).join(groups.withColumn("__k", F.lit(1)), "__k")
+    if by:
+        # Every group needs every month. The month list (one array, bounded by the months of
+        # the series) is spread over the group rows (one per distinct group) with a window over
+        # that small table, then exploded: no join between the two.
+        listed = months.agg(F.sort_array(F.collect_set("month")).alias("__months")) \
+                       .withColumn("__group", F.lit(False))
+        groups = opened.select(*by).distinct().withColumn("__group", F.lit(True))
+        combo = groups.unionByName(listed, allowMissingColumns=True)
+        spread = combo.withColumn("__months", F.max("__months").over(Window.partitionBy()))
+        spine = spread.filter("__group").select(*by, F.explode("__months").alias("month"))
     both = (opened.unionByName(spine.select(*by, "month")
                                .withColumn("__n", F.lit(0).cast("bigint"))
                                .withColumn("__out", F.lit(None).cast("decimal(28,2)")),
