@@ -1,4 +1,4 @@
-"""The library reproduces the published figures when fed the published aggregates."""
+"""Worked business examples: known aggregates in, the expected rates and shares out."""
 
 from pyspark.sql import functions as F
 
@@ -7,8 +7,8 @@ from arrears.plans import checks as k
 from arrears.plans import metrics as m
 
 
-def test_uplift_scenarios_reproduce_published_roi(spark):
-    # A base of 217.45275 crore (implied by the published 2% scenario) and a 10 crore cost.
+def test_uplift_scenarios_give_expected_roi(spark):
+    # A recovery base of 217.45275 crore and a 10 crore programme cost.
     pays = spark.createDataFrame([("2026-03-01 10:00:00", "2174527500.00")], "event_at string, amount string") \
         .select(F.col("event_at").cast("timestamp_ntz").alias("event_at"),
                 F.col("amount").cast("decimal(18,2)").alias("amount"))
@@ -17,7 +17,7 @@ def test_uplift_scenarios_reproduce_published_roi(spark):
     assert round(rows[2.0]["break_even_pct"], 1) == 4.6
 
 
-def test_kept_rate_reproduces_published_rate(spark):
+def test_kept_rate_from_outcome_counts(spark):
     counts = {"KEPT": 4489, "BROKEN": 4553, "OPEN": 4415, "CANCELLED": 4543}
     ids = spark.range(sum(counts.values()))
     edges, status = 0, None
@@ -31,7 +31,7 @@ def test_kept_rate_reproduces_published_rate(spark):
     assert (row["kept"], row["broken"], row["kept_rate_pct"]) == (4489, 4553, 49.65)
 
 
-def test_attribution_shares_reproduce_published_shares(spark):
+def test_channel_value_shares(spark):
     amounts = [("NO_PRIOR_INTERACTION", "526347700"), ("CALL", "322162900"), ("WHATSAPP", "211839000"),
                ("SMS", "163524200"), ("FIELD_VISIT", "91710090")]
     df = spark.createDataFrame(amounts, "channel string, amount string") \
@@ -40,7 +40,7 @@ def test_attribution_shares_reproduce_published_shares(spark):
     assert [shares[c] for c, _ in amounts] == [40.01, 24.49, 16.10, 12.43, 6.97]
 
 
-def test_reduction_pct_matches_published_audit(spark):
+def test_audit_reduction_percentage(spark):
     row = spark.range(1).select(F.try_divide(F.lit(30600 - 11015) * 100.0, F.lit(30600.0)).alias("r")).first()
     assert round(row["r"], 6) == 64.003268
 
