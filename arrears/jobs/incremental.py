@@ -57,8 +57,9 @@ def late_data_correction(spark: SparkSession, root: str, as_of: str = LATE_AS_OF
     """Publish monthly recovery as known ``window_days`` before ``as_of``, then correct the
     months inside the window with everything ingested up to ``as_of``.
 
-    Months before the window keep their published values; those that late rows touched are
-    flagged ``needs_backfill``. Latest-touch attribution of the corrected months is refreshed
+    Months before the window keep their published values; those that late payments touched,
+    or whose attribution late calls can change (up to 30 days after the call), are flagged
+    ``needs_backfill``. Latest-touch attribution of the corrected months is refreshed
     alongside.
     """
     state = state or run_folder(spark, "late_data")
@@ -85,7 +86,16 @@ def late_data_correction(spark: SparkSession, root: str, as_of: str = LATE_AS_OF
 
     late = payments.filter((F.col("ingested_at") > cut) & (F.col("ingested_at") <= as_of_ts)
                            & (F.col("event_at") < cut))
-    late_months = late.select(F.trunc(F.to_date("event_at"), "month").alias("month")).distinct()
+    # A late call can change the attribution of payments up to 30 days after it, so it marks
+    # every month from its own to the one 30 days later.
+    late_calls = raw(spark, root, "calls").filter(
+        (F.col("ingested_at") > cut) & (F.col("ingested_at") <= as_of_ts) & (F.col("event_at") < cut))
+    call_months = late_calls.select(F.explode(F.sequence(
+        F.trunc(F.to_date("event_at"), "month"),
+        F.trunc(F.to_date(F.col("event_at") + F.make_dt_interval(F.lit(30))), "month"),
+        F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    late_months = (late.select(F.trunc(F.to_date("event_at"), "month").alias("month"))
+                       .unionByName(call_months).distinct())
     stored = inc.read_table(spark, monthly)
     flagged = (stored.join(late_months, "month", "left_semi")
                      .join(months, "month", "left_anti")

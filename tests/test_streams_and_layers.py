@@ -50,6 +50,15 @@ def test_late_data_correction(spark, small, tmp_path):
                                                    & (F.col("ingested_at") <= as_of)
                                                    & (F.col("event_at") < cut))
                    .select(F.trunc(F.to_date("event_at"), "month").alias("m")).distinct().collect()}
+    # Late calls mark their month and the months up to 30 days after them.
+    for r in read_table(spark, small, "calls").filter((F.col("ingested_at") > cut)
+                                                      & (F.col("ingested_at") <= as_of)
+                                                      & (F.col("event_at") < cut)).collect():
+        start = r["event_at"].date().replace(day=1)
+        end = (r["event_at"] + dt.timedelta(days=30)).date().replace(day=1)
+        while start <= end:
+            late_months.add(start)
+            start = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     for month, row in got.items():
         if month >= dt.date(2026, 8, 1):
             assert (row["recovery"], row["payments"]) == (known[month]["recovery"], known[month]["payments"])
