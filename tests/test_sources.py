@@ -36,3 +36,19 @@ def test_staging_load_numbers_rows(spark, small, tmp_path):
     agg = staged.agg(F.count("*"), F.min("source_row_number"), F.max("source_row_number"),
                      F.count_distinct("source_row_number")).first()
     assert tuple(agg) == (n, 1, n, n)
+
+
+def test_golden_build_writes_eight_outputs_in_both_formats(spark, small, tmp_path):
+    from arrears.jobs.incremental import golden_build
+    parquet = {r["output"]: r["rows"] for r in golden_build(spark, small, str(tmp_path / "pq")).collect()}
+    csv = {r["output"]: r["rows"] for r in golden_build(spark, small, str(tmp_path / "csv"), "csv").collect()}
+    assert len(parquet) == 8 and parquet == csv
+
+
+def test_clean_layer_build_manifest_matches_its_summary(spark, small):
+    from arrears.jobs.clean import clean_layer_build
+    manifest = {r["output"]: r for r in clean_layer_build(spark, small).collect()}
+    counts = {r["entity"]: r["golden_rows"] for r in
+              spark.read.parquet(manifest["row_count_summary"]["path"]).collect()}
+    for entity, rows in counts.items():
+        assert manifest[f"golden_{entity}"]["rows"] == rows
