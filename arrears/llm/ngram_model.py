@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from arrears.llm.storage import stored
 from arrears.llm.words import SPACED, mix, word_hashes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+BLOCKS_PER_PART = 4     # a part holds the words and pairs of about so many blocks
 START, END = np.uint64(1), np.uint64(2)     # stand for no word, before and after a text
 BUCKETS = 48
 STEPS = 4       # ratios of estimates are told apart in steps of a quarter of a factor of two
@@ -58,22 +59,26 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(docs: DataFrame, doc_id: str, text: str, role: Column) -> DataFrame:
+    """Stored blocks of texts; the slice for tuning has blocks of its own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
         for batch in batches:
-            texts = batch.column(3).to_pylist()
-            size = np.cumsum([len(t or b"") for t in texts]) // BLOCK_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)] if texts else [0]
-            for a, b in zip(edges, edges[1:], strict=False):
-                hashes, counts = _tokens(texts[a:b])
-                words, number = np.unique(np.append(hashes, START), return_inverse=True)
-                lists = lambda values: pa.ListArray.from_arrays([0, b - a], values)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([(batch.column(0)[0].as_py() << 32) + n]), lists(batch.column(1)[a:b]),
-                    lists(batch.column(2)[a:b]), pa.array([counts.astype(np.int32)]), pa.array([pack(words)]),
-                    pa.array([pack(number[:-1].astype(np.int32))])],
-                    ["block", "ids", "roles", "counts", "words", "numbers"])
-                n += 1
+            tuning = batch.column(2).to_numpy() == TUNE
+            for group in (tuning, ~tuning):
+                rows = batch.filter(pa.array(group))
+                texts = rows.column(3).to_pylist()
+                size = np.cumsum([len(t or b"") for t in texts]) // BLOCK_BYTES
+                edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)] if texts else [0]
+                for a, b in zip(edges, edges[1:], strict=False):
+                    hashes, counts = _tokens(texts[a:b])
+                    words, number = np.unique(np.append(hashes, START), return_inverse=True)
+                    lists = lambda values: pa.ListArray.from_arrays([0, b - a], values)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([(rows.column(0)[0].as_py() << 32) + n]), lists(rows.column(1)[a:b]),
+                        lists(rows.column(2)[a:b]), pa.array([counts.astype(np.int32)]), pa.array([pack(words)]),
+                        pa.array([pack(number[:-1].astype(np.int32))])],
+                        ["block", "ids", "roles", "counts", "words", "numbers"])
+                    n += 1
 
     rows = docs.select(F.spark_partition_id().cast("long"), doc_id, role.cast("int"), F.col(text).cast("binary"))
     id_type = docs.schema[doc_id].dataType.simpleString()
@@ -122,31 +127,30 @@ def _add_up(asked: pd.DataFrame) -> pd.DataFrame:
     edges = np.cumsum([k.size for k in keys])[:-1]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     out = {"block": asked["block"], "n": asked["n"], "part": asked["part"]}
-    known = np.zeros(distinct.size, bool)
-    for name in ("fit", "tune"):
+    total = np.zeros(distinct.size, np.int64)
+    for name, kind in (("fit", "fit"), ("tune", "full")):
         own = np.concatenate([unpack(x, np.int32) for x in asked[name]])
-        total = np.bincount(at, own, distinct.size).astype(np.int64)
-        known |= total > 0
-        out[name] = [pack(x) for x in np.split(total[at], edges)]
-    return pd.DataFrame(out | {"known": [int(known.sum()), *[0] * (len(asked) - 1)]})
+        total += np.bincount(at, own, distinct.size).astype(np.int64)
+        out[kind] = [pack(x) for x in np.split(total[at], edges)]
+    return pd.DataFrame(out | {"known": [int((total > 0).sum()), *[0] * (len(asked) - 1)]})
 
 
-def _answered(blocks: DataFrame, answers: DataFrame) -> DataFrame:
-    parts = F.struct("n", "part", "fit", "tune")
+def _answered(blocks: DataFrame, answers: DataFrame, kind: str) -> DataFrame:
+    """Blocks with their answers: counts of the texts to fit on, or of all training texts."""
+    parts = F.struct("n", "part", F.col(kind).alias("totals"))
     return blocks.join(answers.groupBy("block").agg(F.array_sort(F.collect_list(parts)).alias("answers")), "block")
 
 
-def _estimates(block: _Block, answers, chosen: np.ndarray, kinds: tuple[str, ...]):
-    """Counts for the chosen tokens: of the pair, of the word before and of the word."""
+def _estimates(block: _Block, answers):
+    """Counts for each token: of the pair, of the word before and of the word."""
     def total(order: int) -> np.ndarray:
-        return sum(np.concatenate([unpack(a[kind].as_py(), np.int64) for a in answers if a["n"].as_py() == order])
-                   for kind in kinds)
+        return np.concatenate([unpack(a["totals"].as_py(), np.int64) for a in answers if a["n"].as_py() == order])
 
     words, pairs = total(1), total(2)
     # Every text starts once, as it ends once.
     words[np.searchsorted(block.words, START)] = words[np.searchsorted(block.words, END)]
-    pair = np.searchsorted(np.unique(block.pairs), block.pairs[chosen])
-    return pairs[pair], words[block.before[chosen]], words[block.word[chosen]]
+    _, pair = np.unique(block.pairs, return_inverse=True)
+    return pairs[pair], words[block.before], words[block.word]
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -164,10 +168,8 @@ def _tuning_events(answered: DataFrame, n_fit: int, n_known: int) -> pd.DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, roles, counts, words, numbers, answers in zip(*batch.columns, strict=True):
-                block = _Block(counts, words, numbers)
-                chosen = np.flatnonzero(np.repeat(roles.values.to_numpy(), block.counts) == TUNE)
-                pair, context, word = _estimates(block, answers, chosen, ("fit",))
+            for _, _, _, counts, words, numbers, answers in zip(*batch.columns, strict=True):
+                pair, context, word = _estimates(_Block(counts, words, numbers), answers)
                 events = np.stack([_bucket(context), steps(pair / np.maximum(context, 1) * (n_known + 1)),
                                    steps(word / max(n_fit, 1) * (n_known + 1))])
                 found, n = np.unique(events, axis=1, return_counts=True)
@@ -220,21 +222,21 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     tuned = F.pmod(F.xxhash64(doc_id, F.lit("tune")), F.lit(1 << 20)) < round(tune_share * (1 << 20))
     role = F.when(F.coalesce(train, F.lit(False)), F.when(tuned, TUNE).otherwise(FIT)).otherwise(0)
     blocks = _blocks(docs, doc_id, text, role)
-    parts = max(1, blocks.count())
+    parts = blocks.count() // BLOCKS_PER_PART + 1
     answers = stored(_requests(blocks, parts).groupBy("n", "part").applyInPandas(
-        _add_up, "block long, n int, part int, fit binary, tune binary, known long"), "token_counts")
+        _add_up, "block long, n int, part int, fit binary, full binary, known long"), "token_counts")
     size = lambda r: F.coalesce(F.sum(F.when(F.col("x.roles") == r, F.col("x.counts").cast("long"))), F.lit(0))
     n_fit, n_tune = blocks.select(F.explode(F.arrays_zip("roles", "counts")).alias("x")).agg(size(FIT), size(TUNE)).first()
     n_known = answers.filter("n = 1").agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
-    answered = _answered(blocks, answers)
-    weights = learn_weights(_tuning_events(answered, n_fit, n_known))
+    tuning = blocks.filter(F.element_at("roles", 1) == TUNE)
+    weights = learn_weights(_tuning_events(_answered(tuning, answers, "fit"), n_fit, n_known))
     total = n_fit + n_tune
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, ids, roles, counts, words, numbers, found in zip(*batch.columns, strict=True):
                 block = _Block(counts, words, numbers)
-                pair, context, word = _estimates(block, found, np.arange(block.word.size), ("fit", "tune"))
+                pair, context, word = _estimates(block, found)
                 weight = weights[_bucket(context)]
                 mixed = (weight[:, 0] * pair / np.maximum(context, 1) + weight[:, 1] * word / max(total, 1)
                          + weight[:, 2] / (n_known + 1))
@@ -248,5 +250,5 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                     [doc_id, "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    return answered.mapInArrow(score, f"`{doc_id}` {id_type}, trained boolean, n_tokens long, n_known long, "
+    return _answered(blocks, answers, "full").mapInArrow(score, f"`{doc_id}` {id_type}, trained boolean, n_tokens long, n_known long, "
                                       "train_tokens long, base_score double, score double")
