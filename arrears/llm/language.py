@@ -108,12 +108,14 @@ def sample_labelled(docs: DataFrame, text: str, label: str, per_language: int, m
                     key: Column) -> DataFrame:
     """About ``per_language`` labelled texts of each language, picked by a hash of ``key``."""
     usable = docs.filter(F.col(label).isNotNull() & (F.length(text) <= max_chars) & F.col(text).rlike(r"\p{L}"))
-    counts = usable.groupBy(label).agg(F.count("*").alias("n"))
+    # One number per language; the texts themselves are filtered where they are.
+    counts = usable.groupBy(F.col(label).cast("string")).count().collect()
+    if not counts:
+        return usable.select(cleaned(F.col(text)).alias("text"), F.lit("").alias("label"))
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r[0], min(1.0, per_language / r[1]))))
     place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    return (usable.select(F.col(text).alias("__text"), F.col(label).alias("__label"), place.alias("__place"))
-                  .join(counts.toDF("__label", "n"), "__label")
-                  .filter(F.col("__place") * F.col("n") < per_language)
-                  .select(cleaned(F.col("__text")).alias("text"), F.col("__label").cast("string").alias("label")))
+    return (usable.filter(place < F.element_at(share, F.col(label).cast("string")))
+                  .select(cleaned(F.col(text)).alias("text"), F.col(label).cast("string").alias("label")))
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
