@@ -7,8 +7,9 @@ generation; none is a Python UDF.
 from __future__ import annotations
 
 from functools import lru_cache
+from zoneinfo import available_timezones
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Payment status that counts as recovered money, compared exactly (case and spaces matter).
@@ -40,17 +41,15 @@ def completeness_score(cols: list[str | Column]) -> Column:
 
 @lru_cache(maxsize=1)
 def iana_zone_names() -> tuple[str, ...]:
-    """Names of the IANA time-zone database known to this Python installation.
+    """Names of the IANA time-zone database that both Python and Spark's JVM know.
 
     The list is bounded by the database itself (a few hundred names), so it is inlined into
     the plan as an ``IN`` set rather than joined.
     """
-    try:
-        from zoneinfo import available_timezones
-        names = set(available_timezones())
-    except Exception:
-        names = set()
-    names.update({"UTC"})
+    jvm = SparkSession.builder.getOrCreate().sparkContext._jvm
+    names = available_timezones() & set(jvm.java.time.ZoneId.getAvailableZoneIds())
+    if len(names) < 100:
+        raise RuntimeError("Python has no time-zone data; install the tzdata package")
     return tuple(sorted(names))
 
 

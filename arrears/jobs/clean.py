@@ -56,8 +56,9 @@ def clean_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and flagged rows per clean table."""
-    return c.data_quality_summary(_clean(spark, root))
+    """Rows and flagged rows per clean table, written as clean.data_quality_summary."""
+    return write_and_read(c.data_quality_summary(_clean(spark, root)),
+                          run_folder(spark, "clean/data_quality_summary"))
 
 
 def row_count_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.jobs.common import golden_calls_df, golden_payments_df, ordered, raw
@@ -11,7 +11,8 @@ from arrears.plans import golden as g
 from arrears.plans import incremental as inc
 from arrears.plans.metrics import monthly_recovery
 from arrears.session import run_folder
-from arrears.sources.sinks import publish_table, write_outputs
+from arrears.sources.sinks import publish_table, write_and_read, write_outputs
+from arrears.sources.tables import table_path
 from arrears.streaming import golden_streams as gs
 
 # Default high-water marks splitting the raw tables into a first and a second run.
@@ -52,64 +53,65 @@ def incremental_refresh_borrowers(spark: SparkSession, root: str, mark: str = BO
         "borrower_profile_conflict_flag")
 
 
+def known_recovery(spark: SparkSession, root: str, upto: Column, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Recovery per month, and per month and channel, from payments and calls ingested by ``upto``.
+
+    Channels are those of the latest touch within 30 days. Both tables are written to ``folder``.
+    """
+    accounts = raw(spark, root, "accounts")
+    known = lambda name: ordered(spark, root, name).filter(F.col("ingested_at") <= upto)
+    valid = write_and_read(g.golden_payments(known("payments"), accounts).filter("is_valid_recovery = 1"),
+                           f"{folder}/payments")
+    touches = a.interaction_timeline(g.golden_calls(known("calls"), accounts),
+                                     raw(spark, root, "message_events"), raw(spark, root, "field_visits"))
+    measures = [F.sum("amount").cast("decimal(28,2)").alias("recovery"), F.count(F.lit(1)).alias("payments")]
+    monthly = valid.groupBy(F.trunc(F.to_date("event_at"), "month").alias("month")).agg(*measures)
+    by_channel = (a.latest_touch(valid, touches, 30)
+                  .groupBy(F.trunc(F.to_date("pay_at"), "month").alias("month"), "channel").agg(*measures))
+    return write_and_read(monthly, f"{folder}/monthly"), write_and_read(by_channel, f"{folder}/channels")
+
+
 def late_data_correction(spark: SparkSession, root: str, as_of: str = LATE_AS_OF,
                          window_days: int = LATE_WINDOW_DAYS, state: str | None = None) -> DataFrame:
-    """Publish monthly recovery as known ``window_days`` before ``as_of``, then correct the
-    months inside the window with everything ingested up to ``as_of``.
+    """Publish recovery as known ``window_days`` before ``as_of``, then correct it for late rows.
 
-    Months before the window keep their published values; those that late payments touched,
-    or whose attribution late calls can change (up to 30 days after the call), are flagged
-    ``needs_backfill``. Latest-touch attribution of the corrected months is refreshed
-    alongside.
+    Months that end within the window are replaced as a whole by what is known at ``as_of``,
+    recovery and attribution alike. Older months keep their published values and are marked
+    ``needs_backfill`` when late payments or calls changed their recovery, in all or in any
+    channel. Returns a row per month from the first to the last with a payment.
     """
     state = state or run_folder(spark, "late_data")
-    payments, accounts = ordered(spark, root, "payments"), raw(spark, root, "accounts")
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    cut = as_of_ts - F.make_dt_interval(F.lit(window_days))
-    published_rows = payments.filter(F.col("ingested_at") <= cut)
-    known = payments.filter(F.col("ingested_at") <= as_of_ts)
-
-    monthly = f"{state}/monthly_recovery"
-    published = monthly_recovery(g.golden_payments(published_rows, accounts)
-                                 .filter("is_valid_recovery = 1"))
-    inc.write_monthly(spark, monthly, published.select("month", "recovery", "payments")
-                      .withColumn("needs_backfill", F.lit(False)))
-
-    golden_now = g.golden_payments(known, accounts)
-    window_start = F.trunc(F.to_date(cut), "month")
-    span = golden_now.agg(F.max(F.trunc(F.to_date("event_at"), "month")).alias("last"))
-    months = (span.select(F.explode(F.sequence(window_start, F.greatest(F.col("last"), window_start),
-                                               F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    corrected = (inc.monthly_values(golden_now.filter("is_valid_recovery = 1"), months)
-                 .select("month", "recovery", "payments")
-                 .withColumn("needs_backfill", F.lit(False)))
-
-    late = payments.filter((F.col("ingested_at") > cut) & (F.col("ingested_at") <= as_of_ts)
-                           & (F.col("event_at") < cut))
-    # A late call can change the attribution of payments up to 30 days after it, so it marks
-    # every month from its own to the one 30 days later.
-    late_calls = raw(spark, root, "calls").filter(
-        (F.col("ingested_at") > cut) & (F.col("ingested_at") <= as_of_ts) & (F.col("event_at") < cut))
-    call_months = late_calls.select(F.explode(F.sequence(
-        F.trunc(F.to_date("event_at"), "month"),
-        F.trunc(F.to_date(F.col("event_at") + F.make_dt_interval(F.lit(30))), "month"),
-        F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    late_months = (late.select(F.trunc(F.to_date("event_at"), "month").alias("month"))
-                       .unionByName(call_months).distinct())
-    stored = inc.read_table(spark, monthly)
-    flagged = (stored.join(late_months, "month", "left_semi")
-                     .join(months, "month", "left_anti")
-                     .withColumn("needs_backfill", F.lit(True)))
-    inc.write_monthly(spark, monthly, corrected.unionByName(flagged))
-
-    touches = a.interaction_timeline(g.golden_calls(ordered(spark, root, "calls"), accounts),
-                                     raw(spark, root, "message_events"), raw(spark, root, "field_visits"))
-    attributed = a.latest_touch(golden_now.filter("is_valid_recovery = 1")
-                                .filter(F.col("event_at") >= cut), touches, 30)
-    by_month = (attributed.groupBy(F.trunc(F.to_date("pay_at"), "month").alias("month"), "channel")
-                          .agg(F.count(F.lit(1)).alias("payments"),
-                               F.sum("amount").cast("decimal(28,2)").alias("recovery")))
-    inc.write_monthly(spark, f"{state}/attribution_by_month", by_month)
+    now = F.lit(as_of).cast("timestamp_ntz")
+    cut = now - F.make_dt_interval(F.lit(window_days))
+    published, published_channels = known_recovery(spark, root, cut, f"{state}/published")
+    corrected, corrected_channels = known_recovery(spark, root, now, f"{state}/corrected")
+    monthly, channels = f"{state}/monthly_recovery", f"{state}/attribution_by_month"
+    inc.write_monthly(spark, monthly, published.withColumn("needs_backfill", F.lit(False)))
+    inc.write_monthly(spark, channels, published_channels)
+
+    replaced = F.add_months("month", 1).cast("timestamp_ntz") > cut
+    signed = lambda df, sign: df.select("month", "channel", (sign * F.col("recovery")).alias("recovery"),
+                                        (sign * F.col("payments")).alias("payments"))
+    moved = (signed(published_channels, -1).unionByName(signed(corrected_channels, 1))
+             .groupBy("month", "channel").agg(F.sum("recovery").alias("recovery"), F.sum("payments").alias("payments"))
+             .filter("recovery != 0 OR payments != 0").select("month", F.lit(True).alias("moved")).distinct())
+    months = (published.select("month").union(corrected.select("month"))
+              .agg(F.min("month").alias("first"), F.max("month").alias("last")).filter("first IS NOT NULL")
+              .select(F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month")))
+    value = lambda side, name, kind: F.coalesce(F.col(f"{side}.{name}"), F.lit(0)).cast(kind)
+    pick = lambda name, kind: F.when(replaced, value("new", name, kind)).otherwise(value("old", name, kind)).alias(name)
+    differs = ((value("old", "recovery", "decimal(28,2)") != value("new", "recovery", "decimal(28,2)"))
+               | (value("old", "payments", "long") != value("new", "payments", "long"))
+               | F.coalesce("moved", F.lit(False)))
+    rows = write_and_read(
+        months.join(published.alias("old"), "month", "left").join(corrected.alias("new"), "month", "left")
+              .join(moved, "month", "left")
+              .select("month", pick("recovery", "decimal(28,2)"), pick("payments", "long"),
+                      (~replaced & differs).alias("needs_backfill"), replaced.alias("replaced"),
+                      F.col("old.payments").isNull().alias("absent")), f"{state}/result")
+    touched = rows.filter("replaced OR needs_backfill OR absent").drop("replaced", "absent")
+    inc.write_monthly(spark, monthly, touched)
+    inc.write_monthly(spark, channels, corrected_channels.filter(replaced))
     return inc.read_table(spark, monthly).select("month", "recovery", "payments", "needs_backfill")
 
 
@@ -129,11 +131,15 @@ def backfill_monthly_recovery(spark: SparkSession, root: str, start_month: str =
     return inc.read_table(spark, path).select("month", "recovery", "payments", "paying_accounts")
 
 
+def _files(root: str, name: str) -> str:
+    """Pattern that a stream can read whether the table is one file or a folder of files."""
+    return table_path(root, name) + "*"
+
+
 def payments_stream_golden(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Maintain golden payments from the payments files as a stream; returns the final table."""
     state = state or run_folder(spark, "stream/payments")
-    q = gs.payments_stream(spark, root, raw(spark, root, "accounts"), state, f"{state}/_checkpoint",
-                           file_glob="payments.parquet")
+    q = gs.payments_stream(spark, _files(root, "payments"), raw(spark, root, "accounts"), state, f"{state}/_checkpoint")
     q.awaitTermination()
     return inc.read_table(spark, f"{state}/golden").select(
         "payment_id", "account_id", "event_at", "amount", "payment_status", "payment_method",
@@ -143,8 +149,7 @@ def payments_stream_golden(spark: SparkSession, root: str, state: str | None = N
 def calls_stream_golden(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Append calls from a stream into golden calls; returns the final table."""
     state = state or run_folder(spark, "stream/calls")
-    q = gs.calls_stream(spark, root, raw(spark, root, "accounts"), state, f"{state}/_checkpoint",
-                        file_glob="calls.parquet")
+    q = gs.calls_stream(spark, _files(root, "calls"), raw(spark, root, "accounts"), state, f"{state}/_checkpoint")
     q.awaitTermination()
     return inc.read_table(spark, f"{state}/golden").select(
         "call_id", "account_id", "event_at", "call_status", "call_id_rows", "borrower_id",
@@ -154,8 +159,7 @@ def calls_stream_golden(spark: SparkSession, root: str, state: str | None = None
 def status_stream_current(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep each account's current status from the status history stream; returns the table."""
     state = state or run_folder(spark, "stream/status")
-    q = gs.status_stream(spark, root, state, f"{state}/_checkpoint",
-                         file_glob="account_status_history.parquet")
+    q = gs.status_stream(spark, _files(root, "account_status_history"), state, f"{state}/_checkpoint")
     q.awaitTermination()
     return inc.read_table(spark, f"{state}/golden").select("account_id", "status", "event_at",
                                                            "recorded_at")

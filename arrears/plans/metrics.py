@@ -221,25 +221,17 @@ def cost_per_recovered(attempts: DataFrame, clean_calls: DataFrame, attributed:
                       ratio(cost, "associated_recovery").alias("cost_per_rupee_recovered"))
 
 
-def approx_monthly_reach(touches: DataFrame, exact_below: int = 1000,
-                         rsd: float = 0.01) -> DataFrame:
+def approx_monthly_reach(touches: DataFrame, log_entries: int = 14) -> DataFrame:
     """Touches and approximately distinct accounts reached per channel and month.
 
-    HyperLogLog++ (``approx_count_distinct``, relative error ``rsd``) keeps a fixed-size sketch
-    per group. Groups whose estimate is small (below ``exact_below`` with a safety margin)
-    are recounted exactly; they are small by construction, so the recount is cheap.
+    One pass with a theta sketch of fixed size per group. It counts exactly up to
+    2^``log_entries`` accounts; above, its relative error is about 1 / sqrt of that number.
     """
-    keyed = touches.select("channel", month_start("touch_at").alias("month"), "account_id")
-    est = (keyed.groupBy("channel", "month")
-                .agg(F.count(F.lit(1)).alias("touches"),
-                     F.approx_count_distinct("account_id", rsd).alias("__approx")))
-    small_keys = est.filter(F.col("__approx") < int(exact_below * 1.1)).select("channel", "month")
-    exact = (keyed.join(F.broadcast(small_keys), ["channel", "month"], "left_semi")
-                  .groupBy("channel", "month")
-                  .agg(F.count_distinct("account_id").alias("__exact")))
-    return (est.join(exact, ["channel", "month"], "left")
-               .select("channel", "month", "touches",
-                       F.coalesce("__exact", "__approx").cast("bigint").alias("accounts_reached")))
+    sketch = F.theta_sketch_agg("account_id", log_entries)
+    return (touches.groupBy("channel", month_start("touch_at").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("touches"),
+                        F.theta_sketch_estimate(sketch).cast("bigint").alias("accounts_reached")))
+
 
 
 def uplift_scenarios(valid_payments: DataFrame, cost: float, uplifts: tuple[float, ...],

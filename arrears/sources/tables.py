@@ -84,23 +84,17 @@ def with_source_order(df: DataFrame, column: str = SOURCE_ROW,
     Position = rows of all files whose path sorts before this row's file + index in file + 1.
     ``df`` must still expose the hidden ``_metadata`` column, i.e. be a direct file scan
     (projections are fine, but no joins or aggregations before this call).
-
-    When the scan covers one file (known from its file index, without running a job) the
-    position is the in-file index alone, so no counting job or join is needed.
     """
     scan = (df.withColumn("__file", F.col("_metadata.file_path"))
               .withColumn("__row", F.col("_metadata.row_index")))
-    if len(df.inputFiles()) == 1:
-        numbered = scan.withColumn(column, (F.col("__row") + 1).cast("bigint"))
-    else:
-        per_file = scan.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
-        # One row per input file: the window below runs over the file list, not over data rows.
-        ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_file.select(
-            "__file", F.coalesce(F.sum("__rows").over(ordered), F.lit(0)).alias("__offset"))
-        numbered = (scan.join(F.broadcast(offsets), "__file")
-                        .withColumn(column, (F.col("__offset") + F.col("__row") + 1).cast("bigint"))
-                        .drop("__offset"))
+    per_file = scan.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
+    # One row per input file: the window below runs over the file list, not over data rows.
+    ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(
+        "__file", F.coalesce(F.sum("__rows").over(ordered), F.lit(0)).alias("__offset"))
+    numbered = (scan.join(F.broadcast(offsets), "__file")
+                    .withColumn(column, (F.col("__offset") + F.col("__row") + 1).cast("bigint"))
+                    .drop("__offset"))
     if file_column:
         numbered = numbered.withColumn(file_column, F.col("__file"))
     return numbered.drop("__file", "__row")
@@ -113,7 +107,10 @@ def read_ordered(spark: SparkSession, root: str, name: str,
 
 
 # Text tokens read as missing values in CSV extracts, besides empty fields.
-CSV_NULL_TOKENS = ("NA", "N/A", "null", "NULL", "NaN", "nan", "None")
+CSV_NULL_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -124,7 +121,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     the load, and the usual missing-value tokens become null.
     """
     declared = schema_of(name)
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{name}: CSV header lacks declared columns {missing}")

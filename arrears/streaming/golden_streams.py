@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,13 +78,22 @@ def numbered_batch(spark: SparkSession, state: str, batch: DataFrame, key: str)
     return number_batch(batch, rows_before(spark, state)).checkpoint(eager=True)
 
 
-def payments_batch_handler(spark: SparkSession, state: str, accounts: DataFrame):
-    """The ``foreachBatch`` function of the payments stream (idempotent per batch id)."""
+def batch_key(checkpoint: str, batch_id: int) -> str:
+    """Name of a batch that is the same in a replay and new under another checkpoint.
+
+    Batch numbers start again from 0 with a new checkpoint, so the number alone would mistake
+    new rows for a replay.
+    """
+    return f"stream-{zlib.crc32(checkpoint.encode()):08x}={batch_id}"
+
+
+def payments_batch_handler(spark: SparkSession, state: str, accounts: DataFrame, checkpoint: str = ""):
+    """The ``foreachBatch`` function of the payments stream (idempotent per batch of a checkpoint)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        key = f"stream={batch_id}"
+        key = batch_key(checkpoint, batch_id)
         numbered = numbered_batch(spark, state, batch, key)
         inc.refresh_golden_payments(spark, state, numbered, key, accounts)
         log_batch(spark, state, key, numbered.count())
@@ -94,7 +105,7 @@ def payments_stream(spark: SparkSession, folder: str, accounts: DataFrame, state
                     checkpoint: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that maintains golden payments under ``state``; returns the query."""
-    apply = payments_batch_handler(spark, state, accounts)
+    apply = payments_batch_handler(spark, state, accounts, checkpoint)
 
     stream = file_stream(spark, folder, "payments", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -123,7 +134,7 @@ def calls_stream(spark: SparkSession, folder: str, accounts: DataFrame, state: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        key = f"stream={batch_id}"
+        key = batch_key(checkpoint, batch_id)
         numbered = numbered_batch(spark, state, batch, key)
         refresh_golden_calls(spark, state, numbered, key, accounts)
         log_batch(spark, state, key, numbered.count())
@@ -143,7 +154,7 @@ def status_stream(spark: SparkSession, folder: str, state: str, checkpoint: str,
         rows = batch.drop("__file", "__row")
         if rows.isEmpty():
             return
-        inc.current_status_upsert(spark, state, rows, f"stream={batch_id}")
+        inc.current_status_upsert(spark, state, rows, batch_key(checkpoint, batch_id))
 
     stream = file_stream(spark, folder, "account_status_history", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -1,5 +1,6 @@
 """Calls stream, late-data correction, layer publishing and partitioning invariance."""
 
+import collections
 import datetime as dt
 
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from arrears.jobs import incremental as ij
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
+from arrears.plans.attribution import interaction_timeline, latest_touch
 from arrears.plans.metrics import monthly_recovery
 from arrears.sources.tables import read_ordered, read_table
 from arrears.streaming import golden_streams as gs
@@ -35,38 +37,57 @@ def test_calls_stream_equals_batch_except_positions(spark, small, tmp_path):
 
 
 def test_late_data_correction(spark, small, tmp_path):
-    as_of = "2026-09-15 00:00:00"
-    got = {r["month"]: r for r in ij.late_data_correction(spark, small, as_of, 30,
-                                                         state=str(tmp_path / "late")).collect()}
-    payments, accounts = read_ordered(spark, small, "payments"), read_table(spark, small, "accounts")
-    cut = dt.datetime(2026, 8, 16)
-    known = monthly_recovery(g.golden_payments(payments.filter(F.col("ingested_at") <= as_of), accounts)
-                             .filter("is_valid_recovery = 1"))
-    published = monthly_recovery(g.golden_payments(payments.filter(F.col("ingested_at") <= cut), accounts)
-                                 .filter("is_valid_recovery = 1"))
-    known = {r["month"]: r for r in known.collect()}
-    published = {r["month"]: r for r in published.collect()}
-    late_months = {r["m"] for r in payments.filter((F.col("ingested_at") > cut)
-                                                   & (F.col("ingested_at") <= as_of)
-                                                   & (F.col("event_at") < cut))
-                   .select(F.trunc(F.to_date("event_at"), "month").alias("m")).distinct().collect()}
-    # Late calls mark their month and the months up to 30 days after them.
-    for r in read_table(spark, small, "calls").filter((F.col("ingested_at") > cut)
-                                                      & (F.col("ingested_at") <= as_of)
-                                                      & (F.col("event_at") < cut)).collect():
-        start = r["event_at"].date().replace(day=1)
-        end = (r["event_at"] + dt.timedelta(days=30)).date().replace(day=1)
-        while start <= end:
-            late_months.add(start)
-            start = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    as_of, cut = "2026-09-15 00:00:00", dt.datetime(2026, 8, 16)
+    state = str(tmp_path / "late")
+    got = {r["month"]: r for r in ij.late_data_correction(spark, small, as_of, 30, state=state).collect()}
+    accounts = read_table(spark, small, "accounts")
+
+    def recomputed(upto):
+        payments, calls = (read_ordered(spark, small, n).filter(F.col("ingested_at") <= upto)
+                           for n in ("payments", "calls"))
+        valid = g.golden_payments(payments, accounts).filter("is_valid_recovery = 1")
+        touches = interaction_timeline(g.golden_calls(calls, accounts), read_table(spark, small, "message_events"),
+                                       read_table(spark, small, "field_visits"))
+        monthly = {r["month"]: (r["recovery"], r["payments"]) for r in monthly_recovery(valid).collect()}
+        channels = collections.defaultdict(set)
+        for r in (latest_touch(valid, touches, 30)
+                  .groupBy(F.trunc(F.to_date("pay_at"), "month").alias("month"), "channel")
+                  .agg(F.sum("amount").alias("recovery"), F.count("*").alias("payments")).collect()):
+            channels[r["month"]].add((r["channel"], r["recovery"], r["payments"]))
+        return monthly, channels
+
+    (old, old_channels), (new, new_channels) = recomputed(cut), recomputed(as_of)
+    stored = collections.defaultdict(set)
+    for r in inc.read_table(spark, f"{state}/attribution_by_month").collect():
+        stored[r["month"]].add((r["channel"], r["recovery"], r["payments"]))
+    assert set(got) >= set(old) | set(new)
     for month, row in got.items():
-        if month >= dt.date(2026, 8, 1):
-            assert (row["recovery"], row["payments"]) == (known[month]["recovery"], known[month]["payments"])
-            assert row["needs_backfill"] is False
-        else:
-            assert (row["recovery"], row["payments"]) == (published[month]["recovery"],
-                                                          published[month]["payments"])
-            assert row["needs_backfill"] == (month in late_months)
+        inside = month >= dt.date(2026, 8, 1)
+        expected, channels = (new, new_channels) if inside else (old, old_channels)
+        assert (row["recovery"], row["payments"]) == expected.get(month, (0, 0))
+        assert stored[month] == channels[month]
+        changed = old.get(month, (0, 0)) != new.get(month, (0, 0)) or old_channels[month] != new_channels[month]
+        assert row["needs_backfill"] == (changed and not inside)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    for name in ("payments", "accounts", "account_status_history"):
+        read_table(spark, small, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job, keys in ((ij.payments_stream_golden, ["payment_id", "is_valid_recovery"]),
+                      (ij.status_stream_current, ["account_id", "event_at"])):
+        folder, file = (job(spark, root).select(keys[0]) for root in (str(tmp_path), small))
+        assert rows_of(folder) == rows_of(file)
+
+
+def test_new_checkpoint_on_existing_state_loses_no_rows(spark, small, tmp_path):
+    payments, accounts = read_table(spark, small, "payments"), read_table(spark, small, "accounts")
+    early = F.col("ingested_at") < F.lit("2026-05-01").cast("timestamp_ntz")
+    for i, part in enumerate((payments.filter(early), payments.filter(~early))):
+        part.coalesce(1).write.parquet(str(tmp_path / f"landing{i}"))
+        gs.payments_stream(spark, str(tmp_path / f"landing{i}"), accounts, str(tmp_path / "state"),
+                           str(tmp_path / f"checkpoint{i}")).awaitTermination()
+    got = inc.read_table(spark, f"{tmp_path}/state/golden")
+    assert rows_of(got, ["payment_id"]) == rows_of(payments.filter("payment_id IS NOT NULL").select("payment_id").distinct())
 
 
 def test_publish_twice_switches_versions(spark, small, tmp_path):
