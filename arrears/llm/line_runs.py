@@ -57,7 +57,7 @@ class LineRuns:
     def _merged(self, runs: list[Run]) -> DataFrame:
         # Read as plain files: Spark may group a union of bucketed scans without shuffling it and
         # then scan the files without their buckets, which splits a line's counts.
-        tables = [self.spark.read.parquet(r.path) for r in runs]
+        tables = [self.spark.read.schema("line long, n_docs long").parquet(r.path) for r in runs]
         return reduce(DataFrame.unionByName, tables).groupBy("line").agg(F.sum("n_docs").alias("n_docs"))
 
     def add(self, lines: DataFrame) -> None:
