@@ -19,7 +19,7 @@ from arrears.streaming import golden_streams as gs
 PAYMENTS_MARK = "2026-06-30 23:59:59"
 BORROWERS_MARK = "2026-03-31 23:59:59"
 # Default as-of time for late-data correction and its correction window in days.
-LATE_AS_OF = "2026-09-15 00:00:00"
+LATE_AS_OF = "2026-09-01 00:00:00"
 LATE_WINDOW_DAYS = 30
 # Default backfill range (first days of months, inclusive).
 BACKFILL_START, BACKFILL_END = "2026-03-01", "2026-05-01"

@@ -1,6 +1,6 @@
 -- Pre-pilot standardised mean differences of four covariates (feature table at 2026-03-01).
 WITH as_of_time AS (SELECT TIMESTAMP '2026-03-01 00:00:00' AS ts),
-/*golden_payments*/, /*golden_calls*/, /*touches*/, /*latest_touch*/, /*feature_table*/,
+/*feature_table*/,
 arms AS (SELECT account_id, MIN(pilot_arm) AS arm FROM daily_targeting WHERE pilot_arm IS NOT NULL
          GROUP BY account_id HAVING MIN(pilot_arm) = MAX(pilot_arm)),
 long AS (SELECT a.arm, v.covariate, v.value

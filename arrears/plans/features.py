@@ -128,9 +128,14 @@ def agent_features(golden_agents: DataFrame, session_hours: DataFrame, clean_cal
 
 
 FEATURE_TABLE_COLS = ["account_id", "risk_segment", "loan_type", "dpd", "outstanding_amount",
+                      "principal_amount", "status",
                       "call_count", "answered_count", "attempt_count", "contact_rate",
-                      "sms_messages", "whatsapp_messages", "ptp_created", "kept_rate",
-                      "successful_payments", "successful_amount"]
+                      "last_call_at", "days_since_last_call",
+                      "sms_messages", "whatsapp_messages", "whatsapp_read", "last_sms_at",
+                      "last_whatsapp_at", "digital_engaged",
+                      "ptp_created", "ptp_kept", "ptp_broken", "ptp_per_attempt", "kept_rate",
+                      "successful_payments", "successful_amount", "last_payment_at",
+                      "avg_days_touch_to_payment"]
 
 
 def account_feature_table(spine: DataFrame, collection: DataFrame, digital: DataFrame,
