@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.jobs.common import golden_calls_df, golden_payments_df, ordered, raw
+from arrears.jobs.common import golden_payments_df, ordered, raw
 from arrears.plans import attribution as a
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
 from arrears.plans.metrics import monthly_recovery
 from arrears.session import run_folder
-from arrears.sources.sinks import publish_table, write_and_read, write_outputs
-from arrears.sources.tables import table_path
+from arrears.sources.sinks import publish_table, write_and_read
+from arrears.sources.tables import SOURCE_ROW, read_csv_table, table_path
 from arrears.streaming import golden_streams as gs
 
 # Default high-water marks splitting the raw tables into a first and a second run.
@@ -53,6 +56,21 @@ def incremental_refresh_borrowers(spark: SparkSession, root: str, mark: str = BO
         "borrower_profile_conflict_flag")
 
 
+def account_master_refresh(spark: SparkSession, root: str, older: DataFrame, state: str | None = None) -> DataFrame:
+    """Golden calls and payments built with an ``older`` account master, corrected for the present one.
+
+    Returns how each stored event is tied to its borrower.
+    """
+    state = state or run_folder(spark, "account_master")
+    payments = ordered(spark, root, "payments")
+    inc.store_golden_events(state, ordered(spark, root, "calls"), payments, older)
+    inc.refresh_account_master(spark, state, payments, older, raw(spark, root, "accounts"))
+    ties = lambda name, key: inc.read_table(spark, f"{state}/golden_{name}").select(
+        F.lit(name).alias("dataset"), SOURCE_ROW, F.col(key).alias("event_id"), "account_id", "borrower_id",
+        "borrower_resolution_rule", "borrower_id_mismatch_flag", "account_missing_flag")
+    return ties("calls", "call_id").unionByName(ties("payments", "payment_id"))
+
+
 def known_recovery(spark: SparkSession, root: str, upto: Column, folder: str) -> tuple[DataFrame, DataFrame]:
     """Recovery per month, and per month and channel, from payments and calls ingested by ``upto``.
 
@@ -165,22 +183,34 @@ def status_stream_current(spark: SparkSession, root: str, state: str | None = No
                                                            "recorded_at")
 
 
-def _golden_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raws = {n: raw(spark, root, n) for n in g.AUDIT_DATASETS}
+def store_golden_outputs(borrowers: DataFrame, accounts: DataFrame, agents: DataFrame, calls: DataFrame,
+                         payments: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Build and store five golden tables from raw tables in source order, then three audit
+    tables that read the stored ones.
+
+    ``store`` writes a named output and returns the written table.
+    """
+    raws = {"borrowers": borrowers, "accounts": accounts, "agents": agents, "calls": calls, "payments": payments}
     gold = {
-        "borrowers": g.golden_borrowers(ordered(spark, root, "borrowers")),
-        "accounts": g.golden_accounts(raws["accounts"]),
-        "agents": g.golden_agents(ordered(spark, root, "agents")),
-        "calls": golden_calls_df(spark, root),
-        "payments": golden_payments_df(spark, root),
+        "borrowers": g.golden_borrowers(borrowers),
+        "accounts": g.golden_accounts(accounts),
+        "agents": g.golden_agents(agents),
+        "calls": g.golden_calls(calls, accounts),
+        "payments": g.golden_payments(payments, accounts),
+    }
+    gold = {n: store(f"golden_{n}", df) for n, df in gold.items()}
+    audit = store("data_quality_audit", g.data_quality_audit(raws, gold))
+    return {f"golden_{n}": df for n, df in gold.items()} | {
+        "data_quality_audit": audit,
+        "cleaning_impact": store("cleaning_impact", g.cleaning_impact(audit, payments, gold["payments"])),
+        "data_quality_exclusions": store("data_quality_exclusions", g.data_quality_exclusions(raws)),
     }
-    audit = g.data_quality_audit(raws, gold)
-    outputs = {f"golden_{n}": df for n, df in gold.items()}
-    outputs["data_quality_audit"] = audit
-    outputs["cleaning_impact"] = g.cleaning_impact(audit, raws["payments"], gold["payments"])
-    outputs["data_quality_exclusions"] = g.data_quality_exclusions(
-        {n: ordered(spark, root, n) for n in ("borrowers", "calls", "payments")})
-    return outputs
+
+
+def _manifest(outputs: dict[str, DataFrame], columns: Callable[[str], list[Column]]) -> DataFrame:
+    """One row per stored output: the ``columns`` of its name, and its rows."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(*columns(name), "rows") for name, df in outputs.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def golden_build(spark: SparkSession, root: str, folder: str | None = None,
@@ -190,7 +220,20 @@ def golden_build(spark: SparkSession, root: str, folder: str | None = None,
     Returns the manifest (output, path, format, rows).
     """
     folder = folder or run_folder(spark, "golden_build")
-    return write_outputs(_golden_outputs(spark, root), folder, fmt)
+    outputs = store_golden_outputs(*(ordered(spark, root, n) for n in g.AUDIT_DATASETS),
+                                   lambda name, df: write_and_read(df, f"{folder}/{name}", fmt))
+    return _manifest(outputs, lambda name: [F.lit(name).alias("output"), F.lit(f"{folder}/{name}").alias("path"),
+                                            F.lit(fmt).alias("format")])
+
+
+def golden_payments_from_csv(spark: SparkSession, extracts: str, folder: str | None = None) -> DataFrame:
+    """The golden build on a folder of CSV extracts, one subfolder per raw table, written as CSV.
+
+    Returns the written golden payments.
+    """
+    folder = folder or run_folder(spark, "golden_csv")
+    raws = [read_csv_table(spark, f"{extracts}/{n}", n, order=SOURCE_ROW) for n in g.AUDIT_DATASETS]
+    return store_golden_outputs(*raws, lambda name, df: write_and_read(df, f"{folder}/{name}", "csv"))["golden_payments"]
 
 
 def publish_golden_layer(spark: SparkSession, root: str, database: str = "golden",
@@ -201,14 +244,11 @@ def publish_golden_layer(spark: SparkSession, root: str, database: str = "golden
     readers see the old or the new version of a table, never a partial one.
     """
     folder = folder or run_folder(spark, "golden_layer")
-    rows = []
-    for name, df in _golden_outputs(spark, root).items():
-        path = f"{folder}/{name}"
-        publish_table(spark, database, name, df, path)
-        rows.append(spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(f"{database}.{name}").alias("table"), F.lit(path).alias("location"),
-                            "rows"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        publish_table(spark, database, name, df, f"{folder}/{name}")
+        return spark.table(f"`{database}`.`{name}`")
+
+    outputs = store_golden_outputs(*(ordered(spark, root, n) for n in g.AUDIT_DATASETS), store)
+    return _manifest(outputs, lambda name: [F.lit(f"{database}.{name}").alias("table"),
+                                            F.lit(f"{folder}/{name}").alias("location")])

@@ -50,6 +50,15 @@ def flag_exact_duplicates(df: DataFrame, cols: list[str], order: str = SOURCE_RO
     return flagged.drop("__rowkey", "__first")
 
 
+def later_exact_copies(df: DataFrame, cols: list[str], order: str = SOURCE_ROW) -> DataFrame:
+    """Rows equal in ``cols`` to an earlier row in source order; only repeated rows are joined back."""
+    repeated = (df.groupBy(_row_key(cols).alias("__rowkey"))
+                  .agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__copies"))
+                  .filter("__copies > 1"))
+    return (df.withColumn("__rowkey", _row_key(cols)).join(repeated, "__rowkey")
+              .filter(F.col(order) != F.col("__first")).drop("__rowkey", "__first", "__copies"))
+
+
 def latest_snapshot(df: DataFrame, key: str, ts: str, order: str = SOURCE_ROW,
                     nulls_win: bool = False) -> DataFrame:
     """One whole row per non-null ``key``: the latest ``ts``, ties to the later source row.

@@ -7,7 +7,7 @@ the bucketed as-of join; a window of N days then decides whether that touch coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import pct, whole_days_between
@@ -101,14 +101,13 @@ def attribution_summary(attributed: DataFrame) -> DataFrame:
 
 def attribution_sensitivity(prior: DataFrame, windows: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
     """Latest-touch channel shares for several windows from one as-of pass."""
-    parts = []
-    for w in windows:
-        parts.append(apply_window(prior, w).select(F.lit(w).alias("window_days"), "channel",
-                                                   "amount"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    per = (stacked.groupBy("window_days", "channel")
+    def channel_within(days: int) -> Column:
+        inside = F.col("touch_at") >= F.col("pay_at") - F.make_dt_interval(F.lit(days))
+        return F.struct(F.lit(days).alias("window_days"),
+                        F.when(inside, F.col("channel")).otherwise(F.lit(NO_TOUCH)).alias("channel"))
+
+    per = (prior.select("amount", F.inline(F.array(*map(channel_within, windows))))
+                .groupBy("window_days", "channel")
                   .agg(F.count(F.lit(1)).alias("payments"),
                        F.sum("amount").cast("decimal(28,2)").alias("recovery")))
     tot = _with_total(per, {"__total": "recovery"}, ["window_days"])

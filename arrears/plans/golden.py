@@ -25,7 +25,7 @@ from arrears.operators.dedup import (
     conflict_flags,
     distinct_value_counts,
     exact_duplicate_survivors,
-    flag_exact_duplicates,
+    later_exact_copies,
     latest_snapshot,
     most_complete_record,
     non_unique_value_flag,
@@ -251,8 +251,7 @@ def data_quality_exclusions(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in ("borrowers", "calls", "payments"):
         key = AUDIT_KEYS[name]
-        flagged = flag_exact_duplicates(raw[name], AUDIT_DEDUP_COLS[name])
-        parts.append(flagged.filter(F.col("exact_duplicate_flag") == 1).select(
+        parts.append(later_exact_copies(raw[name], AUDIT_DEDUP_COLS[name]).select(
             F.lit(name).alias("dataset"), F.col(key).alias("record_id"),
             F.lit("EXACT_DUPLICATE").alias("reason_code"), F.lit("REJECT").alias("action"),
             F.concat(F.lit("exact copy of an earlier row; source row "),

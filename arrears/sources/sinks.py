@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # CSV output that reads back to the same values: microsecond times, spaces kept.
 CSV_WRITE_OPTIONS = {
     "header": True,
+    "escape": '"',
+    "quoteAll": True,
+    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
@@ -35,7 +38,7 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
     reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).schema(df.schema)
+        reader = reader.options(**{**CSV_WRITE_OPTIONS, "multiLine": True}).schema(df.schema)
     return reader.load(path)
 
 

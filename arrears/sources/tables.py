@@ -113,22 +113,47 @@ CSV_NULL_TOKENS = (
 )
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+# Quotes are doubled inside quoted fields, and a field may hold line breaks.
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+
+
+def with_csv_order(text: DataFrame, column: str = SOURCE_ROW) -> DataFrame:
+    """Append the 1-based source position of each row of a fresh CSV scan: files in name order,
+    rows in file order.
+
+    Files with line breaks inside fields are read whole, each by one task, so rows of a file
+    have consecutive ids there; a row's place is its distance from the file's first id. Extracts
+    should therefore come in several files of moderate size.
+    """
+    scan = text.withColumns({"__file": F.col("_metadata.file_path"), "__id": F.monotonically_increasing_id()})
+    ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)   # one row per file
+    files = (scan.groupBy("__file").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+                 .select("__file", (F.coalesce(F.sum("__rows").over(ordered), F.lit(0)) - F.col("__first") + 1)
+                         .alias("__shift")))
+    return (scan.join(F.broadcast(files), "__file")
+                .withColumn(column, (F.col("__id") + F.col("__shift")).cast("bigint"))
+                .drop("__file", "__id", "__shift"))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, order: str | None = None) -> DataFrame:
     """Read a headered CSV extract of a raw source with its declared types.
 
     Columns are read as text and bound to the declared schema by name, not position; each
     value is converted with ``try_cast`` so a malformed value becomes null instead of failing
-    the load, and the usual missing-value tokens become null.
+    the load. Empty text and the usual missing-value tokens become null; all other text stays
+    as it is. ``order`` names an optional column for the source position.
     """
     declared = schema_of(name)
-    text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{name}: CSV header lacks declared columns {missing}")
     cols = []
     for f in declared.fields:
         raw = F.col(f"`{f.name}`")
-        cleaned = F.when(F.trim(raw).isin(*CSV_NULL_TOKENS) | (F.trim(raw) == ""), None).otherwise(raw)
+        cleaned = F.when(~raw.isin("", *CSV_NULL_TOKENS), raw)
         cols.append(cleaned.try_cast(f.dataType).alias(f.name) if f.dataType != T.StringType()
                     else cleaned.alias(f.name))
+    if order:
+        text, cols = with_csv_order(text, order), [*cols, F.col(order)]
     return text.select(*cols)
