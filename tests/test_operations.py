@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrears.jobs import metrics, operations
+from arrears.plans.profile import exact_median
 
 
 def by(df, key, value):
@@ -28,3 +29,10 @@ def test_daily_kpis_have_a_row_per_day_and_sum_to_the_months(spark, small):
     alerts = operations.operating_kpi_alerts(spark, small).filter("kpi = 'duplicate_payment_rate'")
     assert alerts.count() == 243
     assert alerts.filter(~F.col("value").between(0, 1)).count() == 0
+
+
+@pytest.mark.parametrize("values", [[1.0], [4.0, 1.0], [2.0, 2.0, 2.0, 9.0], [-5.5, None, 0.25, 0.5, 100.0, 101.0], [None], []])
+def test_median_equals_sorting_all_values(spark, values):
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_median(table, F.col("x"), 0.5, "m").first()["m"]
+    assert got == table.agg(F.median("x")).first()[0]
