@@ -52,3 +52,18 @@ def test_clean_layer_build_manifest_matches_its_summary(spark, small):
               spark.read.parquet(manifest["row_count_summary"]["path"]).collect()}
     for entity, rows in counts.items():
         assert manifest[f"golden_{entity}"]["rows"] == rows
+
+
+def test_csv_keeps_text_and_order(spark, tmp_path):
+    # Texts made up to be hard to write as CSV.
+    texts = ['a,b', 'say "hi"', '"', 'back\\slash', '\\"', 'two\nlines', 'cr\r\nlf', 'lone\rcr', '  outer  ', ' NA ', 'na',
+             '#x', 'देव 漢字', '\ttab', "'", '""', 'end\\', '\n']
+    names = schema_of("agents").names
+    rows = [tuple(t if c == "agent_name" else f"G{i}" if c == "agent_id" else None for c in names) for i, t in enumerate(texts)]
+    agents = spark.createDataFrame(rows, schema_of("agents")).coalesce(1)
+    folder = str(tmp_path / "agents")
+    agents.write.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", 5).csv(folder)
+    back = read_csv_table(spark, folder, "agents", order="n").orderBy("n").collect()
+    assert [(r["n"], r["agent_name"]) for r in back] == list(enumerate(texts, 1))
+    again = write_and_read(read_csv_table(spark, folder, "agents"), str(tmp_path / "again"), "csv")
+    assert sorted(r["agent_name"] for r in again.collect()) == sorted(texts)
