@@ -39,6 +39,10 @@ class Model(NamedTuple):
     weights: np.ndarray     # landmarks x languages
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def cleaned(text: Column) -> Column:
     """Lower case, with every run of characters that are not letters as one space."""
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ").cast("binary")
@@ -107,7 +111,7 @@ def predict(model: Model, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
 def sample_labelled(docs: DataFrame, text: str, label: str, per_language: int, max_chars: int,
                     key: Column) -> DataFrame:
     """About ``per_language`` labelled texts of each language, picked by a hash of ``key``."""
-    usable = docs.filter(F.col(label).isNotNull() & (F.length(text) <= max_chars) & F.col(text).rlike(r"\p{L}"))
+    usable = docs.filter(F.col(label).isNotNull() & (F.length(text) <= max_chars) & has_letter(F.col(text)))
     # One number per language; the texts themselves are filtered where they are.
     counts = usable.groupBy(F.col(label).cast("string")).count().collect()
     if not counts:

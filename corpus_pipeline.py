@@ -17,9 +17,12 @@ from arrears.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter in it."""
+    """Drop documents without a language: those with no text or no letter in it.
+
+    All others stay, also when no language could be learned from the labels.
+    """
     found = language.with_language(docs, language.train(docs))
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return found.filter(language.has_letter(F.col("text"))).select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

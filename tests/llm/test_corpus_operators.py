@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from arrears.llm import (
     chat,
     language,
@@ -176,6 +177,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(pred == ("und" if i >= 900 else lang) for i, lang, pred in got.values())
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    made = [(1, "some words", None), (2, "long " * 5000, "en"), (3, "12 !", None), (4, None, "en")]
+    docs = spark.createDataFrame(made, "doc_id int, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_license_places_and_changed_sentences(spark):
     quote = next(iter(licenses.SENTENCES)).replace("free of charge", "wholly free of charge")
     texts = ["MIT License mit-license", "under the GNU General Public License; cc by 4", quote, "cc cc by cc by", "", None]
