@@ -44,7 +44,7 @@ def has_letter(text: Column) -> Column:
 
 
 def cleaned(text: Column) -> Column:
-    """Lower case, with every run of characters that are not letters as one space."""
+    """Lower case, with every run of characters that are not letters or combining marks as one space."""
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ").cast("binary")
 
 
@@ -143,7 +143,7 @@ def with_language(docs: DataFrame, model: Model | None, text: str = "text") -> D
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("__cleaned").to_pylist()
-            known = [i for i, t in enumerate(texts) if t is not None and t.strip()] if model else []
+            known = [i for i, t in enumerate(texts) if t is not None] if model else []
             languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if known:
                 found, scores[known] = predict(model, [texts[i] for i in known])
@@ -152,4 +152,6 @@ def with_language(docs: DataFrame, model: Model | None, text: str = "text") -> D
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), pa.array(languages), pa.array(scores)], schema.names)
 
-    return docs.withColumn("__cleaned", cleaned(F.col(text))).mapInArrow(add, schema)
+    # Cleaning keeps combining marks, which emoji have too, so letters are looked for in the text itself.
+    lettered = F.when(has_letter(F.col(text)), cleaned(F.col(text)))
+    return docs.withColumn("__cleaned", lettered).mapInArrow(add, schema)

@@ -172,7 +172,8 @@ def test_languages_of_held_out_texts(spark):
     r = random.Random(2)
     words = {"aa": ["kala", "mata", "rana", "tala"], "bb": ["stren", "plint", "gresk", "brond"]}
     made = [(i, " ".join(r.choices(words[k], k=30)), k) for i, k in enumerate(["aa", "bb"] * 60)]
-    docs = spark.createDataFrame(made + [(900, None, "aa"), (901, "123 !!", "aa")], "doc_id int, text string, lang string")
+    made += [(900, None, "aa"), (901, "123 !!", "aa"), (902, "\u2764\ufe0f 1\ufe0f\u20e3", "aa")]
+    docs = spark.createDataFrame(made, "doc_id int, text string, lang string")
     got = by_text(language.with_language(docs, language.train(docs.filter("doc_id < 60"))), "doc_id", "lang", "lang_pred")
     assert all(pred == ("und" if i >= 900 else lang) for i, lang, pred in got.values())
 
