@@ -4,7 +4,8 @@
 ``find_phrases`` cuts test texts into phrases and looks them up in every shard: the rarest word
 of a phrase gives the candidate places, and the lists of its other words, shifted by their
 offset in the phrase, are intersected from the next rarest on. With a slack, each word may lie
-a few places off, which gives proximity matches.
+a few places off, which gives proximity matches: every start near a candidate is tried, so they
+depend on the document and the phrase alone, not on which word is the rarest.
 
 The index is sharded by document, like a search engine's: building it needs no shuffle, and a
 new benchmark is looked up without reading the texts again. Test phrases are sent to the shards
@@ -117,7 +118,10 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _search(terms, ends, places, vocabulary, phrases, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that occur in one shard, and the place of the first word of each occurrence."""
+    """Phrases that occur in one shard, and the place where each occurrence starts.
+
+    With a slack, each word lies at most that many places from where this start puts it.
+    """
     at = np.minimum(np.searchsorted(terms, vocabulary), terms.size - 1)
     begins = np.append(0, ends[:-1])
     size = np.where(terms[at] == vocabulary, ends[at] - begins[at], 0)
@@ -133,12 +137,22 @@ def _search(terms, ends, places, vocabulary, phrases, slack: int) -> tuple[np.nd
     lead = words[:, 0]
     phrase = np.repeat(np.arange(alive.size), size[lead])
     start = places[_ranges(begins[at[lead]], size[lead])].astype(np.int64) - rarest[phrase, 0]
-    for k in range(1, phrases.shape[1]):
-        word = words[phrase, k]
-        low = (np.maximum(word, 0) << 32) | np.maximum(start + rarest[phrase, k] - slack, 0)
-        near = np.minimum(np.searchsorted(lists, low), lists.size - 1)
-        keep = (word < 0) | ((lists[near] >= low) & (lists[near] <= low + 2 * slack))
-        phrase, start = phrase[keep], start[keep]
+
+    def fitting(phrase, start, slack):
+        for k in range(1, phrases.shape[1]):
+            word = words[phrase, k]
+            term, place = np.maximum(word, 0) << 32, start + rarest[phrase, k]
+            low = term | np.maximum(place - slack, 0)
+            near = np.minimum(np.searchsorted(lists, low), lists.size - 1)
+            keep = (word < 0) | ((lists[near] >= low) & (lists[near] <= (term | np.maximum(place + slack, 0))))
+            phrase, start = phrase[keep], start[keep]
+        return phrase, start
+
+    # Two words that are each within the slack of their places are within twice the slack of each other.
+    phrase, start = fitting(phrase, start, 2 * slack)
+    if slack:
+        shifts = np.arange(-slack, slack + 1)
+        phrase, start = fitting(np.repeat(phrase, shifts.size), (start[:, None] + shifts).ravel(), slack)
     return alive[phrase], start
 
 
@@ -210,7 +224,7 @@ def find_phrases(index: DataFrame, tests: DataFrame, item_id: str = "item_id", t
       a block of test texts; ``n_hit``: the number of words in them;
     * ``items``: ids of the test texts with an exact phrase, distinct and sorted as strings;
     * ``near_items``: those with a phrase whose words all lie within ``slack`` places of where the
-      phrase has them, counted from its rarest word in the shard.
+      phrase has them, for some place of its start.
 
     Test texts with a null id count as hits but are not listed.
     """

@@ -87,6 +87,15 @@ def test_proximity_finds_a_phrase_with_an_added_word(spark):
     assert got[1]["items"] == [] and got[1]["near_items"] == ["t"] and got[2]["near_items"] == []
 
 
+def test_proximity_depends_on_the_document_and_the_phrase_alone(spark):
+    texts = ["one x two three x four five x six", "one x x two three x x four five x six"]
+    tests = spark.createDataFrame([("t", "one two three four five six")], "item_id string, text string")
+    for common in ("", "one two", "three four", "five six"):    # the rarest word is another one each time
+        docs = spark.createDataFrame([*enumerate(texts), (2, f"{common} " * 5)], "doc_id int, text string").coalesce(1)
+        got = {r["doc_id"]: r["near_items"] for r in phrase_index.contamination(docs, tests).collect()}
+        assert got == {0: ["t"], 1: [], 2: []}
+
+
 def test_frequent_lines_leave_every_document(docs):
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(FOLD)
     texts = [r[1] for r in rows()]
