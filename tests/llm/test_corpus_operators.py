@@ -203,6 +203,20 @@ def test_license_places_and_changed_sentences(spark):
     assert got[""] == got[None] == (0, None, None, "", "")
 
 
+def test_passages_of_whole_license_texts(spark):
+    whole = {label: text for text, label in licenses.license_texts().items()}
+    paragraph = lambda label, begin: whole[label][whole[label].index(begin):]
+    quotes = {paragraph("mit", "THE SOFTWARE IS"): "mit", paragraph("bsd", "THIS SOFTWARE IS"): "bsd",
+              "We say: " + " ".join(whole["apache"].split()[700:760]) + " and so on": "apache",
+              whole["unlicense"]: "unlicense", "the software is provided as is in this shop": ""}
+    got = by_text(licenses.scan_licenses(spark.createDataFrame([(t,) for t in quotes], "text string")), "license_labels")
+    assert {t: labels for t, (labels,) in got.items()} == quotes
+    long = " ".join(f"w{i}" for i in range(150))
+    found = licenses.license_spans(spark.createDataFrame([(f"a {long} b {long}",), (long[:-1],)], "text string"),
+                                   phrases={long: "x"}, sentences={}, texts={}).collect()
+    assert sorted(r["first_start"] for r in found) == [1, 152]
+
+
 def test_token_counts_equal_the_library(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     extra = docs.withColumn("text", F.concat("text", F.lit("<|endoftext|>  's  it'll ")))
