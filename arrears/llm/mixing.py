@@ -41,7 +41,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                                      - factor * F.coalesce(F.sum(column).over(before), F.lit(0)))
     shares = (weighed.withColumn("share", left("source_size", MOST) / left("weight"))
                      .withColumn("held", MOST * F.col("source_size") < F.col("weight") * F.col("share")))
-    share = F.min_by("share", F.when(~F.col("held"), F.col("source_size") / F.col("weight"))).over(everything)
+    # Past the first source that is not held, the running share only falls.
+    share = F.max(F.when(~F.col("held"), F.col("share"))).over(everything)
     target = F.least(F.lit(float(MOST)) * F.col("source_size"), F.col("weight") * share)
     return shares.select("source", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 

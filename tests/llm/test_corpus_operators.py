@@ -169,6 +169,12 @@ def test_mix_comes_near_its_targets(docs):
     assert sorted(map(key, again.collect())) == sorted(map(key, got))
 
 
+def test_sources_of_equal_room_share_by_weight(spark):
+    for sizes in ([("a", 100), ("b", 200)], [("b", 200), ("a", 100)]):
+        got = mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()
+        assert {r["source"]: r["target"] for r in got} == {"a": 100, "b": 200}
+
+
 def test_budget_is_met_exactly_where_a_subset_fits():
     lengths, counts = np.array([3, 5, 50]), np.array([4, 3, 1])
     for budget in range(0, 78):
