@@ -42,8 +42,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     * ``n_dup_lines``: lines with a word that equal an earlier line;
     * ``n_repeat_words``: words in a run of three words that occurs twice or more in the text.
 
-    Repeated runs are found by sorting numbers that hold a run's hash in the high bits and its
-    place in as many low bits as the text needs; equal runs are then next to each other.
+    Repeated runs are found by sorting the runs' 64-bit hashes together with their places; equal
+    runs are then next to each other.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
@@ -52,23 +52,22 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": _count_of(whole, SYMBOLS), "n_shouts": _count_of(whole, "!")})
     # Array columns are used more than once by the next step, so Spark computes each once.
     n = F.size("__words")
-    sized = counted.select("*", n.cast("long").alias("n_words"), F.length(F.bin(n.cast("long"))).alias("__bits"),
+    sized = counted.select("*", n.cast("long").alias("n_words"),
                            F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
                            (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"))
-    shifted = lambda x: F.call_function("shiftleft", x, F.col("__bits"))
-    runs = F.transform(F.slice("__words", WINDOW, F.greatest(n, F.lit(1))), lambda last, i: shifted(
-        F.xxhash64(F.get("__words", i), F.get("__words", i + 1), last)).bitwiseOR(i.cast("long")))
-    ordered = sized.withColumns({"__runs": F.sort_array(runs), "__places": shifted(F.lit(1).cast("long")) - 1})
+    runs = F.transform(F.slice("__words", WINDOW, F.greatest(n, F.lit(1))), lambda last, i: F.struct(
+        F.xxhash64(F.get("__words", i), F.get("__words", i + 1), last).alias("hash"), i.alias("place")))
+    ordered = sized.withColumn("__runs", F.sort_array(runs))
     size = F.size("__runs")
-    differ = lambda i: F.get("__runs", i).bitwiseXOR(F.get("__runs", i - 1))
-    again = F.filter(F.when(size > 1, F.sequence(F.lit(1), size - 1)), lambda i: differ(i).between(0, F.col("__places")))
-    place = lambda i: F.get("__runs", i).bitwiseAND(F.col("__places")).cast("int")
+    run = lambda i: F.get("__runs", i)
+    again = F.filter(F.when(size > 1, F.sequence(F.lit(1), size - 1)), lambda i: run(i)["hash"] == run(i - 1)["hash"])
+    place = lambda i: run(i)["place"]
     repeated = F.array_distinct(F.flatten(F.transform(again, lambda i: F.array(place(i - 1), place(i)))))
     start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("long").alias("n"))
     covered = F.aggregate(F.sort_array(repeated), start, lambda a, p: F.struct(
         p.alias("last"), (a["n"] + F.least(F.lit(WINDOW), p - a["last"])).alias("n")))
     return (ordered.withColumn("n_repeat_words", F.coalesce(covered["n"], F.lit(0).cast("long")))
-                   .drop("__words", "__lines", "__bits", "__runs", "__places"))
+                   .drop("__words", "__lines", "__runs"))
 
 
 def ratios() -> dict[str, Column]:

@@ -254,6 +254,13 @@ def test_quality_measures_and_learned_rules(spark, docs):
     assert rules and wrong.count() == 0
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # The hashes of the two last runs of three words agree in their low 44 bits.
+    text = "x " * 600_000 + "w3370839 b c w15215931 b c"
+    got = quality.with_measures(spark.createDataFrame([(text,)], "text string")).first()
+    assert (got["n_words"], got["n_repeat_words"]) == (600_006, 600_000)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     tests = spark.createDataFrame([], "item_id string, text string")
