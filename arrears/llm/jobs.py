@@ -10,16 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm import (
+    centroids,
     chat,
     language,
     licenses,
     line_runs,
     mixing,
+    neighbours,
     ngram_model,
+    order_minhash,
     phrase_index,
     quality,
     simhash,
     token_counts,
+    whitening,
 )
 from arrears.sources.tables import read_table
 
@@ -104,3 +108,36 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.with_measures(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality.verdict(rules)).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding on the four main components of the distinct embeddings, with variance one."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    return whitening.component_rows(whitening.whiten(vectors, model, keep=["vec_id"]), model).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, and how alike it stays after an edit of its last quarter.
+
+    The edit puts the start of the next document there.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    dealt = neighbours.with_head_copies(docs, "doc_id").repartition("part")
+    signed = order_minhash.with_order_minhash(dealt, name="parts")
+    paired = signed.withColumn("next", neighbours.next_row("doc_id", "text", "parts")).filter("NOT follows")
+    n, cut = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    edited = paired.select("doc_id", "parts", F.col("next.parts").alias("next_parts"), n.cast("long").alias("n_chars"),
+                           F.concat(F.left("text", n - cut), F.left("next.text", cut)).alias("edited"))
+    return order_minhash.with_order_minhash(edited, "edited", "edited_parts").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.as_text("parts").alias("fingerprint"),
+        order_minhash.as_text("edited_parts").alias("edited_fingerprint"),
+        order_minhash.likeness("parts", "edited_parts").alias("near_edited"),
+        order_minhash.likeness("parts", "next_parts").alias("near_next"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of each 64-component embedding, with its squared distance to the cluster's centroid."""
+    return centroids.cluster_vectors(read_table(spark, root, "embeddings"))
