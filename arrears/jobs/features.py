@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from arrears.jobs.common import ordered, raw, valid_payments
 from arrears.jobs.metrics import latest_touch_attribution
-from arrears.plans import attribution as a
 from arrears.plans import checks as k
 from arrears.plans import clean as c
 from arrears.plans import experiments as x
@@ -66,33 +65,9 @@ def agent_features(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
                             latest_touch_attribution(spark, root, 30), as_of)
 
 
-def known_attribution(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    """Latest-touch attribution from events before ``as_of`` only.
-
-    Later events are left out before any other rule, so a later version of a payment cannot
-    hide an earlier one.
-    """
-    def before(df: DataFrame, ts: str) -> DataFrame:
-        return df.filter(F.col(ts) < F.lit(as_of).cast("timestamp_ntz"))
-
-    accounts = raw(spark, root, "accounts")
-    payments = g.golden_payments(before(ordered(spark, root, "payments"), "event_at"), accounts)
-    touches = a.interaction_timeline(
-        g.golden_calls(before(ordered(spark, root, "calls"), "event_at"), accounts),
-        before(raw(spark, root, "message_events"), "event_at"),
-        before(raw(spark, root, "field_visits"), "visited_at"))
-    return a.latest_touch(payments.filter("is_valid_recovery = 1"), touches, 30)
-
-
 def feature_table(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    spine = _spine(spark, root)
-    calls = c.clean_calls(raw(spark, root, "calls"))
-    attempts = raw(spark, root, "call_attempts")
-    return f.account_feature_table(
-        spine, f.collection_features(spine, calls, attempts, as_of),
-        f.digital_features(spine, raw(spark, root, "message_events"), as_of),
-        f.ptp_features(spine, raw(spark, root, "promises_to_pay"), attempts, as_of),
-        f.payment_features(known_attribution(spark, root, as_of), as_of))
+    read = {n: ordered if n in ("accounts", "calls", "payments") else raw for n in f.FEATURE_SOURCES}
+    return f.feature_table({n: reader(spark, root, n) for n, reader in read.items()}, as_of)
 
 
 def account_feature_table(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from arrears.jobs.common import golden_payments_df, ordered, raw
 from arrears.plans import attribution as a
+from arrears.plans import daily
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
 from arrears.plans.metrics import monthly_recovery
 from arrears.session import run_folder
 from arrears.sources.sinks import publish_table, write_and_read
 from arrears.sources.tables import SOURCE_ROW, read_csv_table, table_path
+from arrears.sources.versions import read_rows, table_exists
 from arrears.streaming import golden_streams as gs
 
 # Default high-water marks splitting the raw tables into a first and a second run.
@@ -24,6 +26,8 @@ BORROWERS_MARK = "2026-03-31 23:59:59"
 # Default as-of time for late-data correction and its correction window in days.
 LATE_AS_OF = "2026-09-01 00:00:00"
 LATE_WINDOW_DAYS = 30
+# Default end of the first daily run, and the time that its features describe.
+DAILY_MARK, DAILY_AS_OF = "2026-08-01 00:00:00", "2026-09-01 00:00:00"
 # Default backfill range (first days of months, inclusive).
 BACKFILL_START, BACKFILL_END = "2026-03-01", "2026-05-01"
 
@@ -40,7 +44,7 @@ def incremental_refresh_payments(spark: SparkSession, root: str, mark: str = PAY
     inc.run_payments_refresh(spark, state, source, accounts, upto=mark)
     inc.run_payments_refresh(spark, state, source, accounts)
     inc.run_payments_refresh(spark, state, source, accounts)
-    return inc.read_table(spark, f"{state}/golden").select(*PAYMENT_REFRESH_COLS)
+    return read_rows(spark, f"{state}/golden").select(*PAYMENT_REFRESH_COLS)
 
 
 def incremental_refresh_borrowers(spark: SparkSession, root: str, mark: str = BORROWERS_MARK,
@@ -51,7 +55,7 @@ def incremental_refresh_borrowers(spark: SparkSession, root: str, mark: str = BO
     inc.run_borrowers_refresh(spark, state, source, upto=mark)
     inc.run_borrowers_refresh(spark, state, source)
     inc.run_borrowers_refresh(spark, state, source)
-    return inc.read_table(spark, f"{state}/golden").select(
+    return read_rows(spark, f"{state}/golden").select(
         "borrower_id", "name", "phone", "email", "city", "updated_at",
         "borrower_profile_conflict_flag")
 
@@ -65,12 +69,26 @@ def account_master_refresh(spark: SparkSession, root: str, older: DataFrame, sta
     payments = ordered(spark, root, "payments")
     inc.store_golden_events(state, ordered(spark, root, "calls"), payments, older)
     inc.refresh_account_master(spark, state, payments, older, raw(spark, root, "accounts"))
-    ties = lambda name, key: inc.read_table(spark, f"{state}/golden_{name}").select(
+    ties = lambda name, key: read_rows(spark, f"{state}/golden_{name}").select(
         F.lit(name).alias("dataset"), SOURCE_ROW, F.col(key).alias("event_id"), "account_id", "borrower_id",
         "borrower_resolution_rule", "borrower_id_mismatch_flag", "account_missing_flag")
     return ties("calls", "call_id").unionByName(ties("payments", "payment_id"))
 
 
+def daily_layer_refresh(spark: SparkSession, root: str, mark: str = DAILY_MARK, as_of: str = DAILY_AS_OF,
+                        state: str | None = None) -> DataFrame:
+    """Two daily runs, the first over what was known by ``mark``; returns the stored feature table.
+
+    The second run carries all later rows through golden events to the features and months they
+    affect.
+    """
+    state = state or run_folder(spark, "daily_layers")
+    sources, accounts = {n: ordered(spark, root, n) for n in daily.EVENTS}, ordered(spark, root, "accounts")
+    for upto in (mark, None):
+        daily.refresh_layers(spark, state, sources, accounts, as_of, upto)
+    return daily.stored_features(spark, state, as_of)
+
+
 def known_recovery(spark: SparkSession, root: str, upto: Column, folder: str) -> tuple[DataFrame, DataFrame]:
     """Recovery per month, and per month and channel, from payments and calls ingested by ``upto``.
 
@@ -104,8 +122,8 @@ def late_data_correction(spark: SparkSession, root: str, as_of: str = LATE_AS_OF
     published, published_channels = known_recovery(spark, root, cut, f"{state}/published")
     corrected, corrected_channels = known_recovery(spark, root, now, f"{state}/corrected")
     monthly, channels = f"{state}/monthly_recovery", f"{state}/attribution_by_month"
-    inc.write_monthly(spark, monthly, published.withColumn("needs_backfill", F.lit(False)))
-    inc.write_monthly(spark, channels, published_channels)
+    inc.replace_months(spark, monthly, published.withColumn("needs_backfill", F.lit(False)))
+    inc.replace_months(spark, channels, published_channels)
 
     replaced = F.add_months("month", 1).cast("timestamp_ntz") > cut
     signed = lambda df, sign: df.select("month", "channel", (sign * F.col("recovery")).alias("recovery"),
@@ -128,9 +146,9 @@ def late_data_correction(spark: SparkSession, root: str, as_of: str = LATE_AS_OF
                       (~replaced & differs).alias("needs_backfill"), replaced.alias("replaced"),
                       F.col("old.payments").isNull().alias("absent")), f"{state}/result")
     touched = rows.filter("replaced OR needs_backfill OR absent").drop("replaced", "absent")
-    inc.write_monthly(spark, monthly, touched)
-    inc.write_monthly(spark, channels, corrected_channels.filter(replaced))
-    return inc.read_table(spark, monthly).select("month", "recovery", "payments", "needs_backfill")
+    inc.replace_months(spark, monthly, touched)
+    inc.replace_months(spark, channels, corrected_channels.filter(replaced), rows.filter("replaced"))
+    return read_rows(spark, monthly).select("month", "recovery", "payments", "needs_backfill")
 
 
 def backfill_monthly_recovery(spark: SparkSession, root: str, start_month: str = BACKFILL_START,
@@ -142,16 +160,17 @@ def backfill_monthly_recovery(spark: SparkSession, root: str, start_month: str =
     state = state or run_folder(spark, "backfill")
     path = f"{state}/monthly_recovery"
     valid = golden_payments_df(spark, root).filter("is_valid_recovery = 1")
-    if not inc.path_exists(spark, path):
-        inc.write_monthly(spark, path, monthly_recovery(valid).drop("recovery_change_pct"))
+    if not table_exists(spark, path):
+        inc.replace_months(spark, path, monthly_recovery(valid).drop("recovery_change_pct"))
     months = inc.month_range(spark, start_month, end_month)
-    inc.write_monthly(spark, path, inc.monthly_values(valid, months))
-    return inc.read_table(spark, path).select("month", "recovery", "payments", "paying_accounts")
+    inc.replace_months(spark, path, inc.monthly_values(valid, months))
+    return read_rows(spark, path).select("month", "recovery", "payments", "paying_accounts")
 
 
 def _files(root: str, name: str) -> str:
-    """Pattern that a stream can read whether the table is one file or a folder of files."""
-    return table_path(root, name) + "*"
+    """Pattern of exactly the table's path, which a stream can read whether it is a file or a folder."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def payments_stream_golden(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -159,7 +178,7 @@ def payments_stream_golden(spark: SparkSession, root: str, state: str | None = N
     state = state or run_folder(spark, "stream/payments")
     q = gs.payments_stream(spark, _files(root, "payments"), raw(spark, root, "accounts"), state, f"{state}/_checkpoint")
     q.awaitTermination()
-    return inc.read_table(spark, f"{state}/golden").select(
+    return read_rows(spark, f"{state}/golden").select(
         "payment_id", "account_id", "event_at", "amount", "payment_status", "payment_method",
         "is_valid_recovery")
 
@@ -169,7 +188,7 @@ def calls_stream_golden(spark: SparkSession, root: str, state: str | None = None
     state = state or run_folder(spark, "stream/calls")
     q = gs.calls_stream(spark, _files(root, "calls"), raw(spark, root, "accounts"), state, f"{state}/_checkpoint")
     q.awaitTermination()
-    return inc.read_table(spark, f"{state}/golden").select(
+    return read_rows(spark, f"{state}/golden").select(
         "call_id", "account_id", "event_at", "call_status", "call_id_rows", "borrower_id",
         "event_at_utc")
 
@@ -179,7 +198,7 @@ def status_stream_current(spark: SparkSession, root: str, state: str | None = No
     state = state or run_folder(spark, "stream/status")
     q = gs.status_stream(spark, _files(root, "account_status_history"), state, f"{state}/_checkpoint")
     q.awaitTermination()
-    return inc.read_table(spark, f"{state}/golden").select("account_id", "status", "event_at",
+    return read_rows(spark, f"{state}/golden").select("account_id", "status", "event_at",
                                                            "recorded_at")
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import ratio, whole_days_between
+from arrears.plans import attribution as a
+from arrears.plans import golden as g
+from arrears.plans.clean import clean_calls
 from arrears.sources.tables import SOURCE_ROW
 
 MONEY = "decimal(28,2)"
@@ -146,3 +149,34 @@ def account_feature_table(spine: DataFrame, collection: DataFrame, digital: Data
     return joined.withColumn("successful_payments",
                              F.coalesce("successful_payments", F.lit(0).cast("bigint"))) \
                  .select(*FEATURE_TABLE_COLS)
+
+
+# Raw tables behind the feature table; accounts, calls and payments carry their source order.
+FEATURE_SOURCES = ("accounts", "calls", "call_attempts", "message_events", "promises_to_pay", "payments",
+                   "field_visits")
+
+
+def known_attribution(tables: dict[str, DataFrame], as_of: str) -> DataFrame:
+    """Latest-touch attribution from events before ``as_of`` only.
+
+    Later events are left out before any other rule, so a later version of a payment cannot
+    hide an earlier one.
+    """
+    def before(name: str, ts: str) -> DataFrame:
+        return tables[name].filter(F.col(ts) < _ts(as_of))
+
+    payments = g.golden_payments(before("payments", "event_at"), tables["accounts"])
+    touches = a.interaction_timeline(g.golden_calls(before("calls", "event_at"), tables["accounts"]),
+                                     before("message_events", "event_at"), before("field_visits", "visited_at"))
+    return a.latest_touch(payments.filter("is_valid_recovery = 1"), touches, 30)
+
+
+def feature_table(tables: dict[str, DataFrame], as_of: str, spine: DataFrame | None = None) -> DataFrame:
+    """All features at ``as_of`` of the accounts of ``spine`` (of all accounts by default)."""
+    spine = portfolio_features(tables["accounts"]) if spine is None else spine
+    attempts = tables["call_attempts"]
+    return account_feature_table(
+        spine, collection_features(spine, clean_calls(tables["calls"]), attempts, as_of),
+        digital_features(spine, tables["message_events"], as_of),
+        ptp_features(spine, tables["promises_to_pay"], attempts, as_of),
+        payment_features(known_attribution(tables, as_of), as_of))

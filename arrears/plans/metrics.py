@@ -44,6 +44,12 @@ def monthly_recovery(valid_payments: DataFrame, by: list[str] | None = None) ->
                                     F.count(F.lit(1)).alias("payments"),
                                     F.count_distinct("account_id").alias("paying_accounts"))
                                .filter(F.col("month").isNotNull()))
+    return monthly_series(per_month, by)
+
+
+def monthly_series(per_month: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Fill the months missing between a group's first and last one with zeros, and add the change."""
+    by = by or []
     bounds = per_month.groupBy(*by).agg(F.min("month").alias("first"), F.max("month").alias("last"))
     spine = bounds.select(*by, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
                           .alias("month"))

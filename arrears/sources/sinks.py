@@ -1,4 +1,4 @@
-"""Sinks: write outputs, publish named layers, replace month partitions.
+"""Sinks: write outputs and publish named layers.
 
 Writes go to folders the caller names or to fresh run folders under the shared root; the
 library never deletes a path it did not create in the same run.
@@ -79,13 +79,3 @@ def publish_table(spark: SparkSession, database: str, table: str, df: DataFrame,
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version_path}'")
 
-
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for (dynamic overwrite).
-
-    Other partitions stay untouched. A partition that must become empty is replaced by
-    writing a row that states the empty value (for monthly measures, zeros), because
-    dynamic overwrite never removes a partition it receives no rows for.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import zlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
 from arrears.session import checkpoint_dir, shared_root
 from arrears.sources.tables import SOURCE_ROW, schema_of
+from arrears.sources.versions import compact, path_exists, put_rows
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
@@ -35,12 +34,11 @@ def number_batch(batch: DataFrame, before: int) -> DataFrame:
     Position = rows staged by earlier batches + rows of this batch's files with smaller names
     + index in file + 1. The per-file counts are one row per file.
     """
-    from pyspark.sql import Window
     per_file = batch.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
     ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("__file", (F.coalesce(F.sum("__rows").over(ordered), F.lit(0))
                                          + F.lit(before)).alias("__offset"))
-    return (batch.join(F.broadcast(offsets), "__file")
+    return (batch.join(offsets, "__file")
                  .withColumn(SOURCE_ROW, (F.col("__offset") + F.col("__row") + 1).cast("bigint"))
                  .drop("__file", "__row", "__offset"))
 
@@ -51,7 +49,7 @@ def _log_path(state: str) -> str:
 
 def rows_before(spark: SparkSession, state: str) -> int:
     """Rows staged by all logged batches (read from the small batch log, not the history)."""
-    if not inc.path_exists(spark, _log_path(state)):
+    if not path_exists(spark, _log_path(state)):
         return 0
     total = spark.read.parquet(_log_path(state)).agg(F.sum("rows")).first()[0]
     return int(total or 0)
@@ -60,7 +58,7 @@ def rows_before(spark: SparkSession, state: str) -> int:
 def log_batch(spark: SparkSession, state: str, key: str, rows: int) -> None:
     """Record a staged batch once; a replayed batch is already logged and is skipped."""
     path = _log_path(state)
-    if inc.path_exists(spark, path) and \
+    if path_exists(spark, path) and \
             spark.read.parquet(path).filter(F.col("batch") == key).limit(1).count() > 0:
         return
     spark.createDataFrame([(key, rows)], "batch string, rows long").write.mode("append").parquet(path)
@@ -70,7 +68,7 @@ def numbered_batch(spark: SparkSession, state: str, batch: DataFrame, key: str)
     """The batch with source positions: reused from staging when the batch is a replay."""
     staging = f"{state}/staging"
     checkpoint_dir(spark, shared_root(spark) + "/checkpoints")
-    if inc.path_exists(spark, staging) and \
+    if path_exists(spark, staging) and \
             spark.read.parquet(staging).filter(F.col("batch") == key).limit(1).count() > 0:
         # Checkpointed first: the refresh re-stages this batch into the partition it came from.
         staged = spark.read.parquet(staging).filter(F.col("batch") == key).drop("batch")
@@ -78,25 +76,27 @@ def numbered_batch(spark: SparkSession, state: str, batch: DataFrame, key: str)
     return number_batch(batch, rows_before(spark, state)).checkpoint(eager=True)
 
 
-def batch_key(checkpoint: str, batch_id: int) -> str:
+def batch_key(spark: SparkSession, batch_id: int) -> str:
     """Name of a batch that is the same in a replay and new under another checkpoint.
 
-    Batch numbers start again from 0 with a new checkpoint, so the number alone would mistake
-    new rows for a replay.
+    Batch numbers start again from 0 with a new checkpoint, also at an old path, so the number alone
+    would mistake new rows for a replay. Spark keeps a query's id in its checkpoint.
     """
-    return f"stream-{zlib.crc32(checkpoint.encode()):08x}={batch_id}"
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query}={batch_id}"
 
 
-def payments_batch_handler(spark: SparkSession, state: str, accounts: DataFrame, checkpoint: str = ""):
+def payments_batch_handler(spark: SparkSession, state: str, accounts: DataFrame):
     """The ``foreachBatch`` function of the payments stream (idempotent per batch of a checkpoint)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        key = batch_key(checkpoint, batch_id)
+        key = batch_key(spark, batch_id)
         numbered = numbered_batch(spark, state, batch, key)
         inc.refresh_golden_payments(spark, state, numbered, key, accounts)
         log_batch(spark, state, key, numbered.count())
+        compact(spark, f"{state}/golden", inc.MOST_VERSIONS)
 
     return apply
 
@@ -105,7 +105,7 @@ def payments_stream(spark: SparkSession, folder: str, accounts: DataFrame, state
                     checkpoint: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that maintains golden payments under ``state``; returns the query."""
-    apply = payments_batch_handler(spark, state, accounts, checkpoint)
+    apply = payments_batch_handler(spark, state, accounts)
 
     stream = file_stream(spark, folder, "payments", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -118,13 +118,9 @@ def refresh_golden_calls(spark: SparkSession, state: str, batch: DataFrame, batc
     """Stage raw calls and upsert golden calls of every call id they touch."""
     staging = f"{state}/staging"
     inc.stage_batch(batch, staging, batch_id)
-    history = spark.read.parquet(staging).drop("batch")
-    ids = (spark.read.parquet(staging).filter(F.col("batch") == batch_id)
-                .select("call_id").filter(F.col("call_id").isNotNull()).distinct())
-    rebuilt = (g.golden_calls(history.join(ids, "call_id", "left_semi"), accounts)
-                .withColumn("id_bucket", inc.key_bucket("call_id")))
-    parts = ids.select(inc.key_bucket("call_id").alias("id_bucket"))
-    inc.replace_partitions(spark, f"{state}/golden", rebuilt, "id_bucket", ids, "call_id", parts)
+    ids = inc.staged(spark, staging, batch, batch_id).select("call_id").filter(F.col("call_id").isNotNull()).distinct()
+    rebuilt = g.golden_calls(inc.staged(spark, staging, batch).join(ids, "call_id", "left_semi"), accounts)
+    put_rows(spark, f"{state}/golden", "call_id", rebuilt, ids)
 
 
 def calls_stream(spark: SparkSession, folder: str, accounts: DataFrame, state: str,
@@ -134,10 +130,11 @@ def calls_stream(spark: SparkSession, folder: str, accounts: DataFrame, state: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        key = batch_key(checkpoint, batch_id)
+        key = batch_key(spark, batch_id)
         numbered = numbered_batch(spark, state, batch, key)
         refresh_golden_calls(spark, state, numbered, key, accounts)
         log_batch(spark, state, key, numbered.count())
+        compact(spark, f"{state}/golden", inc.MOST_VERSIONS)
 
     stream = file_stream(spark, folder, "calls", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -154,7 +151,7 @@ def status_stream(spark: SparkSession, folder: str, state: str, checkpoint: str,
         rows = batch.drop("__file", "__row")
         if rows.isEmpty():
             return
-        inc.current_status_upsert(spark, state, rows, batch_key(checkpoint, batch_id))
+        inc.current_status_upsert(spark, state, rows)
 
     stream = file_stream(spark, folder, "account_status_history", file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -8,6 +8,7 @@ from arrears.jobs import metrics as mj
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
 from arrears.sources.tables import read_ordered, read_table, with_source_order
+from arrears.sources.versions import read_rows
 from arrears.streaming import golden_streams as gs
 from tests.conftest import rows_of
 
@@ -27,7 +28,7 @@ def test_payments_refresh_is_idempotent(spark, small, tmp_path):
     inc.refresh_golden_payments(spark, state, source.filter("ingested_at > '2026-05-01'"),
                                 "upto=interrupted", accounts)
     inc.run_payments_refresh(spark, state, source, accounts)
-    got = inc.read_table(spark, f"{state}/golden").drop("event_month")
+    got = read_rows(spark, f"{state}/golden")
     full = g.golden_payments(source, accounts)
     assert rows_of(got, full.columns) == rows_of(full)
 
@@ -70,7 +71,7 @@ def test_payments_stream_equals_batch_over_arrival_order(spark, small, tmp_path)
     q = gs.payments_stream(spark, f"{landing}/*", accounts, str(state), str(tmp_path / "ck"),
                            max_files_per_trigger=1)
     q.awaitTermination()
-    got = inc.read_table(spark, f"{state}/golden")
+    got = read_rows(spark, f"{state}/golden")
     arrived = spark.read.parquet(f"{landing}/*")
     full = g.golden_payments(with_source_order(spark.read.parquet(str(landing / "part-*"))), accounts)
     cols = ["payment_id", "account_id", "event_at", "amount", "payment_status", "payment_method",
@@ -79,7 +80,7 @@ def test_payments_stream_equals_batch_over_arrival_order(spark, small, tmp_path)
     assert rows_of(got, cols) == rows_of(full, cols)
     # Restarting on the same checkpoint with nothing new changes nothing.
     gs.payments_stream(spark, f"{landing}/*", accounts, str(state), str(tmp_path / "ck")).awaitTermination()
-    assert rows_of(inc.read_table(spark, f"{state}/golden"), cols) == rows_of(full, cols)
+    assert rows_of(read_rows(spark, f"{state}/golden"), cols) == rows_of(full, cols)
 
 
 def test_status_stream_equals_current_status(spark, small, tmp_path):
@@ -88,7 +89,7 @@ def test_status_stream_equals_current_status(spark, small, tmp_path):
     _land(spark, small, "account_status_history", str(landing), 3)
     gs.status_stream(spark, f"{landing}/*", str(tmp_path / "st"), str(tmp_path / "ck"),
                      max_files_per_trigger=1).awaitTermination()
-    got = inc.read_table(spark, f"{tmp_path}/st/golden").drop("id_bucket")
+    got = read_rows(spark, f"{tmp_path}/st/golden")
     expected = account_current_status(read_table(spark, small, "account_status_history"),
                                       "9999-12-31 00:00:00")
     assert rows_of(got, expected.columns) == rows_of(expected)
@@ -106,7 +107,7 @@ def test_replayed_stream_batch_changes_nothing(spark, small, tmp_path):
     apply = gs.payments_batch_handler(spark, state, accounts)
     apply(first, 0)
     apply(second, 1)
-    once = rows_of(inc.read_table(spark, f"{state}/golden"))
+    once = rows_of(read_rows(spark, f"{state}/golden"))
     apply(second, 1)
-    assert rows_of(inc.read_table(spark, f"{state}/golden")) == once
+    assert rows_of(read_rows(spark, f"{state}/golden")) == once
     assert gs.rows_before(spark, state) == raw.count()

@@ -14,6 +14,7 @@ from arrears.plans import incremental as inc
 from arrears.plans.attribution import interaction_timeline, latest_touch
 from arrears.plans.metrics import monthly_recovery
 from arrears.sources.tables import read_ordered, read_table
+from arrears.sources.versions import read_rows
 from arrears.streaming import golden_streams as gs
 from tests.conftest import rows_of
 
@@ -29,7 +30,7 @@ def test_calls_stream_equals_batch_except_positions(spark, small, tmp_path):
     accounts = read_table(spark, small, "accounts")
     gs.calls_stream(spark, f"{landing}/*", accounts, str(tmp_path / "st"), str(tmp_path / "ck"),
                     max_files_per_trigger=1).awaitTermination()
-    got = inc.read_table(spark, f"{tmp_path}/st/golden")
+    got = read_rows(spark, f"{tmp_path}/st/golden")
     full = g.golden_calls(src, accounts)
     cols = [c for c in g.GOLDEN_CALL_COLS if c != "source_row_number"]
     assert rows_of(got, cols) == rows_of(full, cols)
@@ -58,7 +59,7 @@ def test_late_data_correction(spark, small, tmp_path):
 
     (old, old_channels), (new, new_channels) = recomputed(cut), recomputed(as_of)
     stored = collections.defaultdict(set)
-    for r in inc.read_table(spark, f"{state}/attribution_by_month").collect():
+    for r in read_rows(spark, f"{state}/attribution_by_month").collect():
         stored[r["month"]].add((r["channel"], r["recovery"], r["payments"]))
     assert set(got) >= set(old) | set(new)
     for month, row in got.items():
@@ -86,7 +87,7 @@ def test_new_checkpoint_on_existing_state_loses_no_rows(spark, small, tmp_path):
         part.coalesce(1).write.parquet(str(tmp_path / f"landing{i}"))
         gs.payments_stream(spark, str(tmp_path / f"landing{i}"), accounts, str(tmp_path / "state"),
                            str(tmp_path / f"checkpoint{i}")).awaitTermination()
-    got = inc.read_table(spark, f"{tmp_path}/state/golden")
+    got = read_rows(spark, f"{tmp_path}/state/golden")
     assert rows_of(got, ["payment_id"]) == rows_of(payments.filter("payment_id IS NOT NULL").select("payment_id").distinct())
 
 
