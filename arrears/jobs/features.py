@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from arrears.jobs.common import ordered, raw, valid_payments
 from arrears.jobs.metrics import latest_touch_attribution
+from arrears.operators.ranking import quantile_groups
 from arrears.plans import checks as k
 from arrears.plans import clean as c
 from arrears.plans import experiments as x
 from arrears.plans import features as f
 from arrears.plans import golden as g
+from arrears.plans import propensity as pr
 from arrears.session import run_folder
+from arrears.sources.sinks import write_and_read
 
 # Default as-of time of the feature jobs (just after the event span).
 DEFAULT_AS_OF = "2026-09-01 00:00:00"
+PROPENSITY_AS_OF = "2026-08-01 00:00:00"
 # Pilot design: cutoff, pre and post periods (month starts, end exclusive).
 PILOT_CUTOFF = "2026-03-01 00:00:00"
 PRE_PERIOD = ("2026-01-01", "2026-03-01")
@@ -118,3 +122,41 @@ def pilot_evaluation(spark: SparkSession, root: str, max_abs_smd: float = 0.1,
                             x.weighted_did(outcomes, matches), trend, max_abs_smd,
                             max_trend_gap_share)
 
+
+def pilot_assignment(spark: SparkSession, root: str, seed: int = 1, folder: str | None = None) -> DataFrame:
+    """Arms of a new targeting pilot; stored by seed, with a report of how balanced they are."""
+    folder = folder or run_folder(spark, "pilot_assignment")
+    spine, valid = _spine(spark, root), write_and_read(valid_payments(spark, root), f"{folder}/payments")
+    drawn = x.pilot_assignment(spine, raw(spark, root, "accounts"), valid, seed)
+    stored = write_and_read(drawn, f"{folder}/arms/seed={seed}")
+    calls = c.clean_calls(raw(spark, root, "calls")).groupBy("account_id").agg(F.count(F.lit(1)).alias("calls"))
+    recovered = valid.groupBy("account_id").agg(F.sum("amount").alias("recovery"))
+    known = (spine.select("account_id", "dpd", "outstanding_amount").join(calls, "account_id", "left")
+                  .join(recovered, "account_id", "left").fillna(0, ["calls", "recovery"]))
+    x.covariate_balance(known, stored, ["dpd", "outstanding_amount", "calls", "recovery"]).write.parquet(f"{folder}/balance/seed={seed}")
+    return stored
+
+
+def payment_propensity(spark: SparkSession, root: str, as_of: str = PROPENSITY_AS_OF, folder: str | None = None) -> DataFrame:
+    """Chance of each account to pay within 30 days from ``as_of``, and whether it did.
+
+    Writes a report of how well earlier scores matched a period that they were not learned from.
+    """
+    folder = folder or run_folder(spark, "payment_propensity")
+    now = F.lit(as_of).cast("timestamp_ntz")
+    known = lambda name, ts, read: read(spark, root, name).filter(F.col(ts) < now)
+    accounts = ordered(spark, root, "accounts")
+    opened = accounts.filter("account_id IS NOT NULL").groupBy("account_id").agg(F.min("opened_at").alias("opened_at"))
+    paid = g.golden_payments(known("payments", "event_at", ordered), accounts).filter("is_valid_recovery = 1")
+    described = write_and_read(pr.described_accounts(
+        _spine(spark, root).join(opened, "account_id"), paid, c.clean_calls(known("calls", "event_at", raw)),
+        known("promises_to_pay", "created_at", raw).distinct(), as_of), f"{folder}/described")
+    counts = pr.code_counts(described)
+    spark.createDataFrame(pr.tested(counts), "tenth int, accounts long, mean_score double, share_paid double") \
+         .write.parquet(f"{folder}/tested")
+    scored = described.filter("back = 0").select("account_id", pr.chance(pr.fit_weights(counts)).alias("score"))
+    scored = quantile_groups(write_and_read(scored, f"{folder}/scores"), "score", "account_id", 10, "decile")
+    after = (F.col("event_at") >= now) & (F.col("event_at") < now + F.make_dt_interval(F.lit(pr.PERIOD)))
+    payers = valid_payments(spark, root).filter(after).select("account_id", F.lit(1).alias("paid")).distinct()
+    return (scored.join(payers, "account_id", "left")
+                  .select("account_id", "score", "decile", F.coalesce("paid", F.lit(0)).alias("paid_next_30d")))

@@ -8,8 +8,12 @@ from arrears.jobs.common import golden_calls_df, ordered, raw, valid_payments
 from arrears.plans import attribution as a
 from arrears.plans import checks as k
 from arrears.plans import clean as c
+from arrears.plans import journeys as j
 from arrears.plans import metrics as m
+from arrears.session import run_folder
+from arrears.sources.sinks import write_and_read
 
+JOURNEYS_AS_OF = "2026-09-01 00:00:00"
 # Default pilot-economics parameters: programme cost (10 crore) and uplift scenarios.
 DEFAULT_COST = 100_000_000.0
 DEFAULT_UPLIFTS = (0.02, 0.05, 0.10)
@@ -49,6 +53,18 @@ def attribution_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return a.attribution_sensitivity(prior, (7, 14, 30))
 
 
+def payment_contact_paths(spark: SparkSession, root: str, window_days: int = 30) -> DataFrame:
+    """Payments and recovery per sequence of channels that touched the account before paying."""
+    return a.payment_contact_paths(a.contact_paths(valid_payments(spark, root), touches(spark, root), window_days))
+
+
+def channel_removal_effect(spark: SparkSession, root: str, as_of: str = JOURNEYS_AS_OF,
+                           window_days: int = 30) -> DataFrame:
+    """Paying contact journeys that would be lost without each channel, from events before ``as_of``."""
+    steps = j.journey_steps(valid_payments(spark, root), touches(spark, root), as_of, window_days)
+    return j.channel_removal_effect(spark, write_and_read(steps, run_folder(spark, "journey_steps")))
+
+
 def monthly_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Successful recovery per month with month-on-month change."""
     return m.monthly_recovery(valid_payments(spark, root))

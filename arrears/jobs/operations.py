@@ -12,6 +12,7 @@ from arrears.jobs.monitoring import SPAN_END, SPAN_START
 from arrears.plans import checks as k
 from arrears.plans import clean as c
 from arrears.plans import golden as g
+from arrears.plans import linkage
 from arrears.plans import monitoring as mon
 from arrears.plans import operations as o
 from arrears.session import run_folder
@@ -37,6 +38,11 @@ def team_kpis_at_call_time(spark: SparkSession, root: str) -> DataFrame:
     return o.team_kpis_at_call_time(c.clean_calls(raw(spark, root, "calls")), agents, g.golden_agents(agents))
 
 
+def linked_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Borrower ids that share a phone or email, directly or through others, with their joint exposure."""
+    return linkage.linked_borrowers(raw(spark, root, "borrowers"), raw(spark, root, "accounts"))
+
+
 def status_roll_rates(spark: SparkSession, root: str, first: str = "2026-01", last: str = "2026-08") -> DataFrame:
     """Accounts and money that move from one status to another in each month."""
     span = range(int(first[:4]) * 12 + int(first[5:]) - 1, int(last[:4]) * 12 + int(last[5:]))

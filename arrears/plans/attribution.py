@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import pct, whole_days_between
-from arrears.operators.asof import asof_latest, running_total
+from arrears.operators.asof import EPOCH, asof_latest, running_total
 
 NO_TOUCH = "NO_PRIOR_INTERACTION"
 # Touch channels of the timeline.
@@ -146,6 +146,48 @@ def any_touch(valid_payments: DataFrame, touches: DataFrame,
                       pct("payments", "__n").alias("payment_share_pct"))
 
 
+def _mirrored(ts: str) -> Column:
+    """The time as far before 1970 as ``ts`` is after it, so that later times come first."""
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    return epoch - (F.col(ts) - epoch)
+
+
+def contact_paths(valid_payments: DataFrame, touches: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per payment, the channels that touched its account in the window before it, in order of
+    their first touch there, with the number of touches and the time of the first.
+
+    No payment is paired with its touches. Touches are numbered per account and channel; two as-of
+    joins then give the last touch up to the payment and the first one from the window's start,
+    and their numbers give the count.
+    """
+    by = ["account_id", "channel"]
+    numbered = running_total(touches.select(*by, "touch_at", "touch_id", F.lit(1).alias("one")), by, "touch_at", "one",
+                             "touch_id", "nth").withColumns({"back": -F.col("nth"), "mirrored": _mirrored("touch_at")})
+    window = F.make_dt_interval(F.lit(window_days))
+    pays = valid_payments.select("payment_id", "account_id", F.col("event_at_utc").alias("pay_at"), "amount",
+                                 F.explode(F.array(*map(F.lit, CHANNELS))).alias("channel"))
+    last = asof_latest(pays, numbered, by, "pay_at", "touch_at", ["nth", "back"], prefer=["back"], match="last")
+    opened = last.withColumn("opens", F.col("pay_at") - window).withColumn(
+        "mirrored_opens", F.when(F.col("last.touch_at") >= F.col("opens"), _mirrored("opens")))
+    both = asof_latest(opened, numbered, by, "mirrored_opens", "mirrored", ["touch_at", "nth"], prefer=["nth"], match="first")
+    met = F.when(F.col("first").isNotNull(), F.struct(F.col("first.touch_at").alias("at"), "channel"))
+    return (both.groupBy("payment_id", "pay_at", "amount")
+                .agg(F.sort_array(F.collect_list(met)).alias("met"),       # at most one entry per channel
+                     F.coalesce(F.sum(F.col("last.nth") - F.col("first.nth") + 1), F.lit(0)).alias("touches"))
+                .select("payment_id", "pay_at", "amount", "touches", F.get("met", F.lit(0))["at"].alias("first_touch_at"),
+                        F.when(F.size("met") > 0, F.array_join("met.channel", " > ")).otherwise(NO_TOUCH).alias("path")))
+
+
+def payment_contact_paths(paths: DataFrame) -> DataFrame:
+    """Payments, recovery and value share per contact path, with mean touches and days to payment."""
+    days = F.timestamp_diff("MICROSECOND", F.col("first_touch_at"), F.col("pay_at")) / 86_400_000_000
+    per = paths.groupBy("path").agg(F.count(F.lit(1)).alias("payments"),
+                                    F.sum("amount").cast("decimal(28,2)").alias("recovery"),
+                                    F.avg("touches").alias("avg_touches"), F.avg(days).alias("avg_days_to_payment"))
+    return _with_total(per, {"__total": "recovery"}, []).select(
+        "path", "payments", "recovery", pct("recovery", "__total", None).alias("share_pct"), "avg_touches", "avg_days_to_payment")
+
+
 def attribution_by_month(attributed: DataFrame) -> DataFrame:
     """Latest-touch payments, recovery and value share per payment month and channel."""
     per = (attributed.groupBy(F.trunc(F.to_date("pay_at"), "month").alias("month"), "channel")

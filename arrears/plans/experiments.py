@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.columns import month_start
+from arrears.operators.links import master_borrower
+from arrears.operators.ranking import shuffled_places
 
 TREATMENT, CONTROL = "TREATMENT", "CONTROL"
 
@@ -179,3 +181,33 @@ def pilot_decision(balance: DataFrame, did: DataFrame, matched: DataFrame, match
                          F.lit(None).cast("double").alias("threshold"),
                          F.bool_and(F.coalesce("passed", F.lit(False))).alias("passed"))
     return checks.unionByName(decision).withColumnRenamed("v", "value")
+
+
+DPD_BANDS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))     # last day and name; later ones are 90+
+
+
+def pilot_assignment(spine: DataFrame, accounts: DataFrame, valid_payments: DataFrame, seed: int,
+                     closed: tuple[str, ...] = ("PAID", "CLOSED", "WRITEOFF")) -> DataFrame:
+    """Treatment or control for every open account, at random within strata of borrowers.
+
+    All accounts of a borrower share an arm, so nobody is treated in two ways. A borrower's stratum
+    is that of the account with the largest outstanding amount, and whether any account paid before.
+    In each stratum the arms alternate along a seeded order, from an arm that is drawn too.
+    """
+    band = F.when(F.col("dpd").isNull(), None)
+    for last, name in DPD_BANDS:
+        band = band.when(F.col("dpd") <= last, name)
+    paid = valid_payments.select("account_id").distinct().withColumn("paid", F.lit(True))
+    units = (spine.filter(~F.coalesce(F.col("status").isin(*closed), F.lit(False)))
+                  .join(master_borrower(accounts), "account_id", "left").join(paid, "account_id", "left")
+                  .select("account_id", F.coalesce("master_borrower_id", "account_id").alias("unit_id"),
+                          F.coalesce("paid", F.lit(False)).alias("paid"), "outstanding_amount",
+                          F.struct("risk_segment", "loan_type", band.otherwise("90+").alias("dpd_band")).alias("profile")))
+    largest = F.struct(F.col("outstanding_amount").isNull(), -F.col("outstanding_amount"), "account_id")
+    strata = ["risk_segment", "loan_type", "dpd_band", "paid_before"]
+    drawn = shuffled_places(units.groupBy("unit_id").agg(F.min_by("profile", largest).alias("profile"), F.max("paid").alias("paid_before"))
+                                 .select("unit_id", "profile.*", "paid_before"), strata, "unit_id", seed)
+    coin = F.xxhash64(F.lit(seed), F.to_json(F.struct(*strata)))
+    arm = F.when(F.pmod(F.col("place") + F.pmod(coin, F.lit(2)), F.lit(2)) == 0, TREATMENT).otherwise(CONTROL)
+    return (units.select("account_id", "unit_id").join(drawn.withColumn("arm", arm), "unit_id")
+                 .select("account_id", "unit_id", *strata, "arm"))
