@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 
 from arrears.jobs.common import golden_payments_df, ordered, raw
 from arrears.plans import attribution as a
-from arrears.plans import daily
+from arrears.plans import backfill, daily
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
+from arrears.plans.features import FEATURE_SOURCES
 from arrears.plans.metrics import monthly_recovery
 from arrears.session import run_folder
 from arrears.sources.sinks import publish_table, write_and_read
@@ -28,6 +31,8 @@ LATE_AS_OF = "2026-09-01 00:00:00"
 LATE_WINDOW_DAYS = 30
 # Default end of the first daily run, and the time that its features describe.
 DAILY_MARK, DAILY_AS_OF = "2026-08-01 00:00:00", "2026-09-01 00:00:00"
+# Versions of the rules, kept with each recorded run.
+GOLDEN_VERSION, METRIC_VERSION = "golden-1", "metrics-1"
 # Default backfill range (first days of months, inclusive).
 BACKFILL_START, BACKFILL_END = "2026-03-01", "2026-05-01"
 
@@ -167,6 +172,34 @@ def backfill_monthly_recovery(spark: SparkSession, root: str, start_month: str =
     return read_rows(spark, path).select("month", "recovery", "payments", "paying_accounts")
 
 
+def recorded_backfill(spark: SparkSession, root: str, start: str = "2026-01-01", end: str = "2026-03-31",
+                      state: str | None = None) -> DataFrame:
+    """Rebuild the whole months from ``start`` to ``end`` in four stored tables and compare them with before.
+
+    Without stored tables, those known on the day after ``end`` are stored first. Each run appends
+    its record to ``runs`` under ``state``.
+    """
+    state, run_id = state or run_folder(spark, "recorded_backfill"), uuid.uuid4().hex
+    read = {n: ordered if n in ("accounts", "calls", "payments") else raw for n in FEATURE_SOURCES}
+    tables = {n: reader(spark, root, n) for n, reader in read.items()}
+    months = inc.month_range(spark, start, end)
+    first, closes = dt.date.fromisoformat(start), dt.date.fromisoformat(end) + dt.timedelta(days=1)
+    listed = [str(dt.date(m // 12, m % 12 + 1, 1)) for m in range(12 * first.year + first.month - 1, 12 * closes.year + closes.month)]
+    if not table_exists(spark, f"{state}/monthly_recovery"):
+        known = {n: tables[n].filter(F.col("ingested_at") < F.lit(str(closes)).cast("timestamp_ntz")) for n in ("calls", "payments")}
+        backfill.replace_months(spark, state, backfill.month_tables(tables | known, listed), months)
+    inside = F.col("month").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    before = write_and_read(backfill.stored_figures(spark, state, inside, "before"), f"{state}/before/{run_id}")
+    backfill.replace_months(spark, state, backfill.month_tables(tables, listed), months)
+    after = backfill.stored_figures(spark, state, inside, "after")
+    result = write_and_read(backfill.compared(before, after, months), f"{state}/compared/{run_id}")
+    (result.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), F.lit(start).alias("range_start"),
+                   F.lit(end).alias("range_end"), F.lit(GOLDEN_VERSION).alias("golden_version"),
+                   F.lit(METRIC_VERSION).alias("metric_version"), "table_name", "month", "rows_before", "rows_after")
+           .write.mode("append").parquet(f"{state}/runs"))
+    return result
+
+
 def _files(root: str, name: str) -> str:
     """Pattern of exactly the table's path, which a stream can read whether it is a file or a folder."""
     path = table_path(root, name)
