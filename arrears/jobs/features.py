@@ -14,6 +14,7 @@ from arrears.plans import experiments as x
 from arrears.plans import features as f
 from arrears.plans import golden as g
 from arrears.plans import propensity as pr
+from arrears.plans import survival
 from arrears.session import run_folder
 from arrears.sources.sinks import write_and_read
 
@@ -160,3 +161,9 @@ def payment_propensity(spark: SparkSession, root: str, as_of: str = PROPENSITY_A
     payers = valid_payments(spark, root).filter(after).select("account_id", F.lit(1).alias("paid")).distinct()
     return (scored.join(payers, "account_id", "left")
                   .select("account_id", "score", "decile", F.coalesce("paid", F.lit(0)).alias("paid_next_30d")))
+
+
+def time_to_payment_curves(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of placed accounts still unpaid after each day, per risk segment."""
+    return survival.time_to_payment_curves(raw(spark, root, "accounts_eligibility"), _spine(spark, root),
+                                           valid_payments(spark, root), as_of)

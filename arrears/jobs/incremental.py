@@ -22,6 +22,7 @@ from arrears.sources.sinks import publish_table, write_and_read
 from arrears.sources.tables import SOURCE_ROW, read_csv_table, table_path
 from arrears.sources.versions import read_rows, table_exists
 from arrears.streaming import golden_streams as gs
+from arrears.streaming import promise_alerts as pa
 
 # Default high-water marks splitting the raw tables into a first and a second run.
 PAYMENTS_MARK = "2026-06-30 23:59:59"
@@ -304,3 +305,12 @@ def publish_golden_layer(spark: SparkSession, root: str, database: str = "golden
     outputs = store_golden_outputs(*(ordered(spark, root, n) for n in g.AUDIT_DATASETS), store)
     return _manifest(outputs, lambda name: [F.lit(f"{database}.{name}").alias("table"),
                                             F.lit(f"{folder}/{name}").alias("location")])
+
+
+def promise_due_alerts(spark: SparkSession, root: str, as_of: str = LATE_AS_OF, state: str | None = None) -> DataFrame:
+    """Receive promises and payments as streams and raise an alert for each promise broken by ``as_of``."""
+    state = state or run_folder(spark, "promise_alerts")
+    for name in ("promises_to_pay", "payments"):
+        pa.receive(spark, _files(root, name), name, state)
+    pa.raise_alerts(spark, state, raw(spark, root, "accounts"), as_of)
+    return pa.alerts(spark, state)
