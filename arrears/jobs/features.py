@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.functions.columns import ratio
 from arrears.jobs.common import ordered, raw, valid_payments
 from arrears.jobs.metrics import latest_touch_attribution
 from arrears.operators.ranking import quantile_groups
@@ -13,6 +16,8 @@ from arrears.plans import clean as c
 from arrears.plans import experiments as x
 from arrears.plans import features as f
 from arrears.plans import golden as g
+from arrears.plans import intervals as iv
+from arrears.plans import metrics as m
 from arrears.plans import propensity as pr
 from arrears.plans import survival
 from arrears.session import run_folder
@@ -167,3 +172,21 @@ def time_to_payment_curves(spark: SparkSession, root: str, as_of: str = DEFAULT_
     """Share of placed accounts still unpaid after each day, per risk segment."""
     return survival.time_to_payment_curves(raw(spark, root, "accounts_eligibility"), _spine(spark, root),
                                            valid_payments(spark, root), as_of)
+
+
+def kpi_intervals(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    """Main monthly KPIs and the pilot's effect, each with a 95% interval from redrawn accounts."""
+    folder = run_folder(spark, "kpi_intervals")
+    accounts, attempts = raw(spark, root, "accounts"), raw(spark, root, "call_attempts")
+    calls, promises = c.clean_calls(raw(spark, root, "calls")), raw(spark, root, "promises_to_pay").distinct()
+    valid = write_and_read(valid_payments(spark, root), f"{folder}/payments")
+    outcomes = x.account_period_outcomes(_arms(spark, root), valid, PRE_PERIOD, POST_PERIOD)
+    value = lambda df, kpi, month, v: df.select(F.lit(kpi).alias("kpi"), month.alias("month"), v.alias("value"))
+    funnel, month = m.collection_funnel(calls, attempts, promises), F.col("month")
+    values = [value(m.recovery_per_eligible(valid, accounts), "recovery_per_eligible", month, F.col("recovery_per_eligible")),
+              value(funnel, "contact_rate", month, F.col("contact_rate")), value(funnel, "ptp_rate", month, F.col("ptp_rate")),
+              value(k.ptp_kept_rate(promises), "ptp_kept_rate", F.col("created_month"), ratio("kept", F.col("kept") + F.col("broken"))),
+              value(x.difference_in_differences(outcomes).filter("arm = 'DID'"), "pilot_effect", F.lit(None).cast("date"), F.col("change"))]
+    parts = iv.kpi_parts(valid, accounts, calls, attempts, promises, outcomes)
+    sums = write_and_read(iv.replicate_sums(parts, seed), f"{folder}/replicates")
+    return iv.kpi_intervals(reduce(DataFrame.unionByName, values), sums)

@@ -11,6 +11,8 @@ where a count is the output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,14 +109,19 @@ def distinct_value_counts(df: DataFrame, key: str, cols: dict[str, str],
 
     ``cols`` maps output name to input column; ``rows`` optionally adds the key's row count,
     counted over ``row_col`` when given (a never-null column such as the source position).
-    Counting that column keeps this branch's input plan identical to other consumers of the
-    same deduplicated rows, so Spark reuses one shuffle for all of them.
+
+    Where the smallest and largest value agree, there is one value or none. Only the keys where they
+    differ, normally few, are counted exactly, because several distinct counts multiply their rows.
     """
-    aggs = []
-    if rows:
-        aggs.append(F.count(F.col(row_col) if row_col else F.lit(1)).alias(rows))
-    aggs += [F.count_distinct(F.col(src)).alias(out) for out, src in cols.items()]
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    keyed = df.filter(F.col(key).isNotNull())
+    counted = [F.count(F.col(row_col) if row_col else F.lit(1)).alias(rows)] if rows else []
+    ends = [f(src).alias(f"__{side}_{out}") for out, src in cols.items() for side, f in (("min", F.min), ("max", F.max))]
+    base = keyed.groupBy(key).agg(*counted, *ends)
+    differ = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"__min_{out}") != F.col(f"__max_{out}"), F.lit(False)) for out in cols])
+    exact = (keyed.join(base.filter(differ).select(key), key, "left_semi").groupBy(key)
+                  .agg(*[F.count_distinct(src).alias(f"__{out}") for out, src in cols.items()]))
+    return base.join(exact, key, "left").select(key, *([rows] if rows else []), *[
+        F.coalesce(f"__{out}", F.col(f"__min_{out}").isNotNull().cast("long")).alias(out) for out in cols])
 
 
 def repeated_key_flag(df: DataFrame, key: str, flag: str) -> DataFrame:

@@ -44,12 +44,12 @@ def journey_steps(valid_payments: DataFrame, touches: DataFrame, as_of: str, win
               .unionByName(valid_payments.select(*event("event_at_utc", 1, F.lit(PAID), "payment_id")))
               .filter(F.col("at") < cut).withColumn("day", F.to_date("at")))
     order = ["at", "kind", "channel", "id"]
-    # Ties between equal rows are broken by a number, so that each row has one place.
     seen = with_previous(events, "account_id", order, "day", "before")
     goes_on = F.coalesce((F.col("before.kind") == 0) & (F.col("at") <= F.col("before.at") + window), F.lit(False))
     linked = seen.withColumn("goes_on", goes_on).filter("kind = 0 OR goes_on")
+    # Of equal rows, the one that starts a journey comes first.
     numbered = running_total(linked.withColumn("starts", (~F.col("goes_on")).cast("int"))
-                             .withColumn("place", F.struct(*order)), ["account_id"], "at", "starts", "place", "journey")
+                             .withColumn("place", F.struct(*order, "goes_on")), ["account_id"], "at", "starts", "place", "journey")
     steps = numbered.select("account_id", "journey", "at", "kind", F.col("channel").alias("state"),
                             F.when(F.col("goes_on"), F.col("before.channel")).otherwise(START).alias("came_from"))
     # The last event of a journey says how it ended; one row per journey, from partial maxima.

@@ -6,8 +6,8 @@ row", so rows need a stable 1-based position: files in name order, rows in file
 
 The position is built without any global sort or single-partition window. Parquet exposes
 each row's index inside its file (``_metadata.row_index``); a per-file row count gives each
-file's offset. The offset table has one row per input file, which Spark's file index already
-holds on the driver, so broadcasting it costs no more than planning the scan.
+file's offset. The offset table has one row per input file; it is broadcast up to ``FEW_FILES``
+files, and beyond that the planner chooses the join.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SOURCE_ROW = "source_row_number"
+FEW_FILES = 50_000
 
 # Declared raw schemas of the collection sources (column order as delivered).
 RAW_SCHEMAS: dict[str, str] = {
@@ -77,6 +78,11 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str = "table") ->
                          f"expected but absent {missing}, present but undeclared {extra}")
 
 
+def _few(offsets: DataFrame, scan: DataFrame) -> DataFrame:
+    """``offsets`` marked for broadcast if ``scan`` reads few enough files."""
+    return F.broadcast(offsets) if len(scan.inputFiles()) <= FEW_FILES else offsets
+
+
 def with_source_order(df: DataFrame, column: str = SOURCE_ROW,
                       file_column: str | None = None) -> DataFrame:
     """Append the 1-based source position of each row of a fresh Parquet scan.
@@ -92,7 +98,7 @@ def with_source_order(df: DataFrame, column: str = SOURCE_ROW,
     ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "__file", F.coalesce(F.sum("__rows").over(ordered), F.lit(0)).alias("__offset"))
-    numbered = (scan.join(F.broadcast(offsets), "__file")
+    numbered = (scan.join(_few(offsets, df), "__file")
                     .withColumn(column, (F.col("__offset") + F.col("__row") + 1).cast("bigint"))
                     .drop("__offset"))
     if file_column:
@@ -113,38 +119,43 @@ CSV_NULL_TOKENS = (
 )
 
 
-# Quotes are doubled inside quoted fields, and a field may hold line breaks.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+# Quotes are doubled inside quoted fields.
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def with_csv_order(text: DataFrame, column: str = SOURCE_ROW) -> DataFrame:
     """Append the 1-based source position of each row of a fresh CSV scan: files in name order,
     rows in file order.
 
-    Files with line breaks inside fields are read whole, each by one task, so rows of a file
-    have consecutive ids there; a row's place is its distance from the file's first id. Extracts
-    should therefore come in several files of moderate size.
+    A task reads a file, or a block of it, from front to end, so the rows of a block have consecutive
+    ids. A row's place is its distance from the block's first id, after the rows of all blocks before.
     """
-    scan = text.withColumns({"__file": F.col("_metadata.file_path"), "__id": F.monotonically_increasing_id()})
-    ordered = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)   # one row per file
-    files = (scan.groupBy("__file").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__rows"))
-                 .select("__file", (F.coalesce(F.sum("__rows").over(ordered), F.lit(0)) - F.col("__first") + 1)
-                         .alias("__shift")))
-    return (scan.join(F.broadcast(files), "__file")
+    block = ["__file", "__block"]
+    scan = text.withColumns({"__file": F.col("_metadata.file_path"), "__block": F.col("_metadata.file_block_start"),
+                             "__id": F.monotonically_increasing_id()})
+    ordered = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)   # one row per block
+    blocks = (scan.groupBy(*block).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+                  .select(*block, (F.coalesce(F.sum("__rows").over(ordered), F.lit(0)) - F.col("__first") + 1)
+                          .alias("__shift")))
+    return (scan.join(_few(blocks, text), block)
                 .withColumn(column, (F.col("__id") + F.col("__shift")).cast("bigint"))
-                .drop("__file", "__id", "__shift"))
+                .drop(*block, "__id", "__shift"))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, order: str | None = None) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, order: str | None = None,
+                   line_breaks: bool = True) -> DataFrame:
     """Read a headered CSV extract of a raw source with its declared types.
 
     Columns are read as text and bound to the declared schema by name, not position; each
     value is converted with ``try_cast`` so a malformed value becomes null instead of failing
     the load. Empty text and the usual missing-value tokens become null; all other text stays
     as it is. ``order`` names an optional column for the source position.
+
+    ``line_breaks`` says whether fields may hold line breaks. Then each file is read by one task;
+    without them, large files are read by many tasks at once.
     """
     declared = schema_of(name)
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    text = spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks).csv(path)
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{name}: CSV header lacks declared columns {missing}")

@@ -4,14 +4,16 @@ import collections
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from arrears.jobs import features as fj
 from arrears.jobs import incremental as ij
+from arrears.jobs import metrics as mj
 from arrears.jobs.common import valid_payments
 from arrears.plans import golden as g
-from arrears.plans import survival
+from arrears.plans import intervals, survival
 from arrears.sources.tables import read_ordered, read_table
 from arrears.streaming import promise_alerts as pa
 
@@ -126,3 +128,38 @@ def test_scores_find_payers_and_ignore_the_future(spark, data_dir, tmp_path):
     assert min(r["score"] for r in rows if r["decile"] == 1) >= max(r["score"] for r in rows if r["decile"] == 10)
     tested = spark.read.parquet(f"{folder}/tested").collect()
     assert sum(r["accounts"] for r in tested) > 20_000
+
+
+def test_poisson_weights_draw_accounts_with_replacement():
+    weights = intervals.poisson_weights(np.arange(2000, dtype=np.int64), 500)
+    assert abs(weights.mean() - 1) < 0.01 and abs(weights.var() - 1) < 0.01
+    assert abs(np.corrcoef(weights[:, 0], weights[:, 1])[0, 1]) < 0.1
+
+
+def test_intervals_have_the_width_that_theory_gives(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    rows = fj.kpi_intervals(spark, root, seed=3).collect()
+    got = {(r["kpi"], r["month"]): r for r in rows}
+    assert len(got) == len(rows) and {k for k, _ in got} == {"recovery_per_eligible", "contact_rate", "ptp_rate", "ptp_kept_rate", "pilot_effect"}
+    for r in mj.recovery_per_eligible(spark, root).collect():
+        assert got["recovery_per_eligible", r["month"]]["value"] == r["recovery_per_eligible"]
+    promises = collections.defaultdict(lambda: [0, 0])
+    for r in read_table(spark, root, "promises_to_pay").distinct().filter("status IN ('KEPT', 'BROKEN')").collect():
+        cell = promises[r["created_at"].date().replace(day=1), r["account_id"]]
+        cell[0] += r["status"] == "KEPT"
+        cell[1] += 1
+    checked = 0
+    for month in {m for m, _ in promises}:
+        y, x = np.array([v for (m, _), v in promises.items() if m == month], float).T
+        ratio, r = y.sum() / x.sum(), got["ptp_kept_rate", month]
+        error = (y - ratio * x) ** 2
+        assert r["value"] == pytest.approx(ratio) and r["low"] <= ratio <= r["high"]
+        if len(x) >= 500 and error.max() < error.sum() / 10:
+            checked += 1
+            assert r["high"] - r["low"] == pytest.approx(3.92 * np.sqrt(error.sum()) / x.sum(), rel=0.2)
+    arms = fj._outcomes(spark, root).toPandas()
+    change = (arms["post_outcome"] - arms["pre_outcome"]).groupby(arms["arm"])
+    width = 3.92 * math.sqrt((change.var() / change.size()).sum())
+    effect = got["pilot_effect", None]
+    assert checked and effect["high"] - effect["low"] == pytest.approx(width, rel=0.2)
+    assert {tuple(r) for r in fj.kpi_intervals(spark, root, seed=3).collect()} == set(map(tuple, rows))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from arrears.sources.sinks import CSV_WRITE_OPTIONS, write_and_read
 from arrears.sources.staging import staging_load
-from arrears.sources.tables import check_schema, read_csv_table, read_table, schema_of
+from arrears.sources.tables import check_schema, read_csv_table, read_ordered, read_table, schema_of
+from tests.conftest import rows_of
 
 
 def test_csv_round_trip_with_missing_tokens(spark, small, tmp_path):
@@ -67,3 +68,19 @@ def test_csv_keeps_text_and_order(spark, tmp_path):
     assert [(r["n"], r["agent_name"]) for r in back] == list(enumerate(texts, 1))
     again = write_and_read(read_csv_table(spark, folder, "agents"), str(tmp_path / "again"), "csv")
     assert sorted(r["agent_name"] for r in again.collect()) == sorted(texts)
+
+
+def test_csv_blocks_read_by_many_tasks_keep_the_row_order(spark, small, tmp_path):
+    """Files without line breaks in fields are cut into blocks; rows are still numbered from front to end."""
+    wanted = read_ordered(spark, small, "calls")
+    for i, part in enumerate((wanted.filter("source_row_number <= 400"), wanted.filter("source_row_number > 400"))):
+        (part.coalesce(1).sortWithinPartitions("source_row_number").drop("source_row_number")
+             .write.options(**CSV_WRITE_OPTIONS).csv(str(tmp_path / f"part-{i}")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_csv_table(spark, f"{tmp_path}/part-*", "calls", order="source_row_number", line_breaks=False)
+        assert got.rdd.getNumPartitions() > 4
+        assert rows_of(got) == rows_of(wanted, got.columns)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
