@@ -12,7 +12,7 @@ from arrears.jobs.monitoring import SPAN_END, SPAN_START
 from arrears.plans import checks as k
 from arrears.plans import clean as c
 from arrears.plans import golden as g
-from arrears.plans import linkage
+from arrears.plans import lineage, linkage
 from arrears.plans import monitoring as mon
 from arrears.plans import operations as o
 from arrears.session import run_folder
@@ -76,3 +76,16 @@ def metrics_layer_build(spark: SparkSession, root: str, folder: str | None = Non
         attributed, ordered(spark, root, "vendor_costs"))
     stored = write_and_read(layer.withColumn("metric_version", F.lit(METRIC_VERSION)), f"{folder}/metrics")
     return stored.drop("metric_version")
+
+
+def metric_lineage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The fate of every raw payment and call, written as a table."""
+    traced = lineage.metric_lineage(ordered(spark, root, "payments"), ordered(spark, root, "calls"), golden_payments_df(spark, root))
+    return write_and_read(traced, folder or run_folder(spark, "metric_lineage"))
+
+
+def recovery_restatements(spark: SparkSession, root: str, first_month: str = "2026-01-01", last_month: str = "2026-08-01",
+                          last_close: str = "2026-11-01") -> DataFrame:
+    """Monthly recovery as reported at each later month-end close, with late and corrected payments apart."""
+    return lineage.recovery_restatements(ordered(spark, root, "payments"), raw(spark, root, "accounts"),
+                                         first_month, last_month, last_close)

@@ -38,9 +38,11 @@ def exact_duplicate_survivors(df: DataFrame, cols: list[str], order: str = SOURC
 
 
 def flag_exact_duplicates(df: DataFrame, cols: list[str], order: str = SOURCE_ROW,
-                          flag: str = "exact_duplicate_flag") -> DataFrame:
+                          flag: str = "exact_duplicate_flag", first: str | None = None) -> DataFrame:
     """Flag (1) every row equal in ``cols`` to an earlier row in source order; first copies get 0.
 
+    ``first`` names an optional column for the position of the first copy.
+
     The first position per distinct row is aggregated and joined back on a struct key; adaptive
     execution splits a skewed join partition when one row value is very common.
     """
@@ -49,7 +51,7 @@ def flag_exact_duplicates(df: DataFrame, cols: list[str], order: str = SOURCE_RO
     flagged = (df.withColumn("__rowkey", _row_key(cols))
                  .join(firsts, "__rowkey", "left")
                  .withColumn(flag, (F.col(order) != F.col("__first")).cast("int")))
-    return flagged.drop("__rowkey", "__first")
+    return flagged.drop("__rowkey").withColumnRenamed("__first", first) if first else flagged.drop("__rowkey", "__first")
 
 
 def later_exact_copies(df: DataFrame, cols: list[str], order: str = SOURCE_ROW) -> DataFrame:

@@ -23,7 +23,8 @@ def known_recovery_changes(payments: DataFrame, accounts: DataFrame) -> DataFram
     """Golden recovery as changes: what each arrival adds to an account's payments of a time.
 
     A better version of a payment takes back the amount of the version that it replaces. The changes
-    received before any moment add up to the golden payments of that moment.
+    received before any moment add up to the golden payments of that moment. ``first_received_at`` is
+    when the payment was first heard of, in any version.
     """
     rows = resolve_borrower(exact_duplicate_survivors(payments, PAYMENT_COLS), master_borrower(accounts))
     rank = F.struct(completeness_score(PAYMENT_SCORED).alias("score"), F.col("event_at").alias("at"),
@@ -32,10 +33,11 @@ def known_recovery_changes(payments: DataFrame, accounts: DataFrame) -> DataFram
     arrivals = Window.partitionBy("payment_id").orderBy("ingested_at", SOURCE_ROW)
     best = F.max(F.struct(rank.alias("rank"), kept.alias("kept"))).over(arrivals)
     seen = (rows.filter("payment_id IS NOT NULL AND ingested_at IS NOT NULL").withColumn("now", best)
+                .withColumn("first_received_at", F.min("ingested_at").over(arrivals))
                 .withColumn("before", F.lag("now").over(arrivals)).filter(~F.col("now").eqNullSafe(F.col("before"))))
     changes = F.array(F.struct("now.kept.*", F.lit(1).alias("sign")), F.struct("before.kept.*", F.lit(-1).alias("sign")))
-    return (seen.select("ingested_at", F.inline(changes)).filter("amount IS NOT NULL")
-                .select("account_id", "event_at", "ingested_at", (F.col("amount") * F.col("sign")).cast(MONEY).alias("amount")))
+    return (seen.select("ingested_at", "first_received_at", F.inline(changes)).filter("amount IS NOT NULL")
+                .select("account_id", "event_at", "ingested_at", "first_received_at", (F.col("amount") * F.col("sign")).cast(MONEY).alias("amount")))
 
 
 def judged_promises(promises: DataFrame, payments: DataFrame, accounts: DataFrame, as_of: str) -> DataFrame:
