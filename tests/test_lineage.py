@@ -47,3 +47,18 @@ def test_restatements_equal_the_golden_payments_of_each_close(spark, odd):
                 late = total(close, states[close].keys() - known[before])
                 change = total(close) - total(before)
                 assert (r["recovery_change"], r["late_change"], r["corrected_change"]) == (change, late, change - late)
+
+
+def test_findings_take_the_values_of_their_sources(spark, small, tmp_path):
+    from arrears.jobs import golden, profile, report
+    got = {r["finding"]: r["value"] for r in report.findings_report(spark, small, "2026-04", str(tmp_path / "r")).collect()}
+    april = {r["month"]: r for r in mj.monthly_recovery(spark, small).collect()}[dt.date(2026, 4, 1)]
+    impact = {r["metric"]: r for r in golden.cleaning_impact(spark, small).collect()}["successful_payment_amount"]
+    shares = {r["channel"]: r["share_pct"] for r in mj.attribution_summary(spark, small).collect()}
+    assert len(got) == 13 and None not in got.values()
+    assert got["recovery_change_pct"] == april["recovery_change_pct"]
+    assert got["recovery_overstated"] == impact["raw_value"] - impact["golden_value"]
+    assert got["conflicting_borrowers"] == golden.golden_borrowers(spark, small).filter("borrower_profile_conflict_flag = 1").count()
+    assert got["accounts_never_called"] == profile.reach_coverage(spark, small).first()["never_called"]
+    assert (got["no_prior_interaction_pct"], got["call_latest_touch_pct"]) == (shares.get("NO_PRIOR_INTERACTION", 0), shares["CALL"])
+    assert (tmp_path / "r" / "deviations").exists()
