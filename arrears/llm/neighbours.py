@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 CUTS = 256           # ranges of about equally many rows
 PARTS = 4            # least parts that a range is cut into
 ROWS = 10_000        # rows that a part may hold on average
+FEW_PARTS = 1_000_000
 
 
 def with_head_copies(df: DataFrame, order: str) -> DataFrame:
@@ -32,6 +33,8 @@ def with_head_copies(df: DataFrame, order: str) -> DataFrame:
     heads = dealt.groupBy("part").agg(F.min(order).alias("__first")).select(
         F.col("part").alias("__part"), "__first",
         F.coalesce(F.lag("part").over(every), F.max("part").over(Window.partitionBy())).alias("__before"))
+    if parts * CUTS <= FEW_PARTS:
+        heads = F.broadcast(heads)           # three numbers per part; spares a shuffle of all rows
     first = (dealt.join(heads, (F.col("part") == F.col("__part")) & at.eqNullSafe(F.col("__first")))
                   .withColumns({"part": F.col("__before"), "follows": F.lit(True)}).select(*dealt.columns))
     return dealt.unionByName(first)
