@@ -8,8 +8,10 @@ a few places off, which gives proximity matches: every start near a candidate is
 depend on the document and the phrase alone, not on which word is the rarest.
 
 The index is sharded by document, like a search engine's: building it needs no shuffle, and a
-new benchmark is looked up without reading the texts again. Test phrases are sent to the shards
-in blocks of at most ``BLOCK_WORDS`` words, so what is broadcast never grows with the benchmark.
+new benchmark is looked up without reading the texts again. Tasks hash the test texts and cut
+them into pieces; the driver puts pieces together to blocks of about ``BLOCK_WORDS`` words, looks
+up one block at a time and keeps none. Equal phrases of a block are looked up once, and candidate
+places are tried ``CANDIDATES`` at a time, so texts that repeat themselves need no more memory.
 
 Words are runs of letters, digits and non-ASCII characters with A-Z folded (``words.PLAIN``),
 compared by 64-bit hashes. A null or empty text has no words, a test text without words has no
@@ -19,7 +21,7 @@ phrase, and repeated rows are each kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.storage import stored
+from arrears.session import run_folder
 from arrears.llm.words import PLAIN, word_hashes
 
 SHARD_BYTES = 8 << 20
 BLOCK_WORDS = 200_000
+CANDIDATES = 1 << 18
 GAP = 64        # empty places between documents, more than any slack can bridge
 MAX_SLACK = 16
 
 _SHARD = ("shard long, n_words array<int>, terms binary, ends binary, places binary, ids array<{id}>")
-_FOUND = ("shard long, row int, {name} {id}, n_words long, spans array<struct<start:int,stop:int>>, "
-          "items array<string>, near_items array<string>")
+_HITS = ("shard long, row int, spans array<struct<start:int,stop:int>>, items array<string>, "
+         "near_items array<string>")
 
 
 def _shards(texts: list[bytes | None]) -> Iterator[slice]:
@@ -84,41 +88,72 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return stored(rows.mapInArrow(index, _SHARD.format(id=id_type.simpleString())), "phrase_index")
 
 
-def _phrase_blocks(tests: DataFrame, item_id: str, text: str, length: int):
-    """Blocks of test phrases: item ids, and for each phrase its item and word hashes.
-
-    A text shorter than ``length`` words is one phrase; -1 pads the word matrix.
-    """
-    items, texts, size = [], [], 0
-
-    def block():
-        hashes, counts = word_hashes(texts, PLAIN)
-        vocabulary, word = np.unique(hashes, return_inverse=True)
-        n = np.where(counts > length, counts - length + 1, np.minimum(counts, 1))
-        item = np.repeat(np.arange(len(items)), n)
-        first = np.repeat(np.cumsum(counts) - counts, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        size_of = np.minimum(counts, length)[item]
-        at = first[:, None] + np.arange(length)
-        inside = np.arange(length) < size_of[:, None]
-        return items[:], item, vocabulary, np.where(inside, word[np.where(inside, at, 0)], -1)
-
-    for name, raw in tests.select(F.col(item_id).cast("string"), F.col(text).cast("binary")).toLocalIterator():
-        items.append(name)
-        texts.append(bytes(raw or b""))
-        size += len(texts[-1]) // 2 + 1
-        if size >= BLOCK_WORDS:
-            yield block()
-            items, texts, size = [], [], 0
-    yield block()
-
-
 def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """All indexes of the ranges [first, first + size), one range after the other."""
     return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
 
 
-def _search(terms, ends, places, vocabulary, phrases, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that occur in one shard, and the place where each occurrence starts.
+class _Phrases(NamedTuple):
+    """Distinct phrases of some test texts.
+
+    ``words`` has a row per phrase with places in ``vocabulary``, padded by -1. The items of a
+    phrase are ``item[ends[phrase - 1]:ends[phrase]]``, numbers of ``names``.
+    """
+    names: list[str | None]
+    vocabulary: np.ndarray
+    words: np.ndarray
+    item: np.ndarray
+    ends: np.ndarray
+
+    def items_of(self, row: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+        """Distinct pairs of a row and an item, for pairs of a row and a phrase."""
+        row, phrase = np.unique(np.stack([row, phrase]), axis=1)
+        begin = np.append(0, self.ends)[phrase]
+        size = self.ends[phrase] - begin
+        return np.unique(np.stack([np.repeat(row, size), self.item[_ranges(begin, size)]]), axis=1)
+
+
+def _phrases(names: list[str | None], texts: list[np.ndarray], length: int) -> _Phrases:
+    """Phrases of texts given as word hashes; one of at most ``length`` words is one phrase."""
+    counts = np.array([t.size for t in texts])
+    vocabulary, word = np.unique(np.concatenate(texts), return_inverse=True)
+    n = np.maximum(counts - length + 1, 1)
+    item = np.repeat(np.arange(counts.size), n)
+    at = _ranges(np.cumsum(counts) - counts, n)[:, None] + np.arange(length)
+    inside = np.arange(length) < np.minimum(counts, length)[item][:, None]
+    words, phrase = np.unique(np.where(inside, word[np.where(inside, at, 0)], -1), axis=0, return_inverse=True)
+    phrase, item = np.unique(np.stack([phrase.ravel(), item]), axis=1)
+    return _Phrases(names, vocabulary, words, item, np.searchsorted(phrase, np.arange(len(words)), "right"))
+
+
+def _phrase_blocks(tests: DataFrame, item_id: str, text: str, length: int) -> Iterator[_Phrases]:
+    """Blocks of the phrases of all test texts. Pieces of a long text overlap, so no phrase is lost."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words, _ = word_hashes([raw], PLAIN)
+                firsts = range(0, max(words.size - length + 1, min(words.size, 1)), BLOCK_WORDS)
+                for first in firsts:
+                    piece = words[first:first + BLOCK_WORDS + length - 1]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name], pa.string()), pa.array([piece.tobytes()])], ["item", "words"])
+
+    pieces = (tests.select(F.col(item_id).cast("string"), F.col(text).cast("binary"))
+                   .mapInArrow(cut, "item string, words binary"))
+    names, texts, size = [], [], 0
+    for name, words in pieces.toLocalIterator():
+        names.append(name)
+        texts.append(np.frombuffer(bytes(words), np.uint64))
+        size += texts[-1].size
+        if size >= BLOCK_WORDS:
+            yield _phrases(names, texts, length)
+            names, texts, size = [], [], 0
+    if names:
+        yield _phrases(names, texts, length)
+
+
+def _search(terms, ends, places, vocabulary, phrases, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases that occur in one shard with the place where each occurrence starts, in portions.
 
     With a slack, each word lies at most that many places from where this start puts it.
     """
@@ -128,16 +163,12 @@ def _search(terms, ends, places, vocabulary, phrases, slack: int) -> tuple[np.nd
     listed = np.where(phrases < 0, np.iinfo(np.int64).max, size[phrases])
     alive = np.flatnonzero((listed > 0).all(axis=1))
     if not alive.size:
-        return alive, alive
+        return
     rarest = np.argsort(listed[alive], axis=1, kind="stable")
     words = np.take_along_axis(phrases[alive], rarest, axis=1)
     used = np.unique(words[words >= 0])
     lists = (np.repeat(used, size[used]) << 32) | places[_ranges(begins[at[used]], size[used])]
 
-    lead = words[:, 0]
-    phrase = np.repeat(np.arange(alive.size), size[lead])
-    start = places[_ranges(begins[at[lead]], size[lead])].astype(np.int64) - rarest[phrase, 0]
-
     def fitting(phrase, start, slack):
         for k in range(1, phrases.shape[1]):
             word = words[phrase, k]
@@ -148,12 +179,20 @@ def _search(terms, ends, places, vocabulary, phrases, slack: int) -> tuple[np.nd
             phrase, start = phrase[keep], start[keep]
         return phrase, start
 
-    # Two words that are each within the slack of their places are within twice the slack of each other.
-    phrase, start = fitting(phrase, start, 2 * slack)
-    if slack:
-        shifts = np.arange(-slack, slack + 1)
-        phrase, start = fitting(np.repeat(phrase, shifts.size), (start[:, None] + shifts).ravel(), slack)
-    return alive[phrase], start
+    lead = words[:, 0]
+    upto = np.cumsum(size[lead])
+    for first in range(0, int(upto[-1]), CANDIDATES):
+        candidate = np.arange(first, min(first + CANDIDATES, int(upto[-1])))
+        phrase = np.searchsorted(upto, candidate, "right")
+        listed_at = begins[at[lead[phrase]]] + candidate - (upto - size[lead])[phrase]
+        start = places[listed_at].astype(np.int64) - rarest[phrase, 0]
+        # Two words each within the slack of their places are within twice the slack of each other.
+        phrase, start = fitting(phrase, start, 2 * slack)
+        if slack:
+            shifts = np.arange(-slack, slack + 1)
+            phrase, start = fitting(np.repeat(phrase, shifts.size), (start[:, None] + shifts).ravel(), slack)
+        if phrase.size:
+            yield alive[phrase], start
 
 
 def _merged(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,53 +203,54 @@ def _merged(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start[new], stop[np.append(np.flatnonzero(new)[1:] - 1, start.size - 1)]
 
 
-def _grouped(row: np.ndarray, values: list, n: int) -> list[list]:
-    """Values by row, for ``n`` rows."""
-    out: list[list] = [[] for _ in range(n)]
-    for r, v in zip(row.tolist(), values, strict=True):
-        out[r].append(v)
-    return out
-
+def _hits(shard, phrases: _Phrases, slack: int) -> dict[int, tuple[list, list, list]]:
+    """Spans, items and near items of the rows of one shard that have any."""
+    n_words, terms, ends, places = shard
+    first = _first_places(n_words.values.to_numpy().astype(np.int64))
+    lists = (np.frombuffer(terms.as_py(), np.uint64), np.frombuffer(ends.as_py(), np.uint32).astype(np.int64),
+             np.frombuffer(places.as_py(), np.uint32))
+    found: dict[int, tuple[list, list, list]] = {}
+    if not lists[0].size:
+        return found
+    length = (phrases.words >= 0).sum(axis=1)
+
+    def items(slack: int, kind: int, spans: list) -> None:
+        pairs = [np.empty((2, 0), np.int64)]
+        for phrase, start in _search(*lists, phrases.vocabulary, phrases.words, slack):
+            row = np.maximum(np.searchsorted(first, start + slack, "right") - 1, 0)
+            pairs.append(phrases.items_of(row, phrase))
+            spans.append(_merged(start, start + length[phrase]))
+        for row, item in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
+            found.setdefault(row, ([], [], []))[kind].append(phrases.names[item])
+
+    spans: list[tuple[np.ndarray, np.ndarray]] = []
+    items(0, 1, spans)
+    if spans:
+        begin, stop = _merged(*map(np.concatenate, zip(*spans, strict=True)))
+        row = np.searchsorted(first, begin, "right") - 1
+        for r, a, b in zip(row.tolist(), (begin - first[row]).tolist(), (stop - first[row]).tolist(), strict=True):
+            found[r][0].append({"start": a, "stop": b})
+    if slack:
+        items(slack, 2, [])
+    return found
 
-def _look_up(index: DataFrame, block, slack: int, schema: str) -> DataFrame:
-    items, item_of, vocabulary, phrases = block
-    length = (phrases >= 0).sum(axis=1)
 
-    def items_by_row(row, phrase, n):
-        pairs = np.unique(np.stack([row, item_of[phrase]]), axis=1)
-        return _grouped(pairs[0], [items[i] for i in pairs[1].tolist()], n)
+def _look_up(index: DataFrame, phrases: _Phrases, slack: int) -> DataFrame:
+    """Rows of the index with what they share with one block of phrases; the others are left out."""
+    types = [pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])), *[pa.list_(pa.string())] * 2]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                shard, n_words, terms, ends, places, ids = (c[k] for c in batch.columns)
-                counts = n_words.values.to_numpy().astype(np.int64)
-                first, n = _first_places(counts), counts.size
-                spans, exact, near = ([[]] * n for _ in range(3))
-                if counts.sum() and len(phrases):
-                    lists = (np.frombuffer(terms.as_py(), np.uint64),
-                             np.frombuffer(ends.as_py(), np.uint32).astype(np.int64),
-                             np.frombuffer(places.as_py(), np.uint32))
-                    phrase, start = _search(*lists, vocabulary, phrases, 0)
-                    if phrase.size:
-                        row = np.searchsorted(first, start, "right") - 1
-                        exact = items_by_row(row, phrase, n)
-                        begin, stop = _merged(start, start + length[phrase])
-                        row = np.searchsorted(first, begin, "right") - 1
-                        spans = _grouped(row, [{"start": a, "stop": b} for a, b in zip(
-                            (begin - first[row]).tolist(), (stop - first[row]).tolist(), strict=True)], n)
-                    if slack:
-                        phrase, start = _search(*lists, vocabulary, phrases, slack)
-                        row = np.maximum(np.searchsorted(first, start + slack, "right") - 1, 0)
-                        near = items_by_row(row, phrase, n)
-                out = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([shard.as_py()] * n, pa.int64()), pa.array(range(n), pa.int32()), ids.values,
-                    pa.array(counts), pa.array(spans, pa.list_(out)),
-                    pa.array(exact, pa.list_(pa.string())), pa.array(near, pa.list_(pa.string()))],
-                    ["shard", "row", "id", "n_words", "spans", "items", "near_items"])
+                shard, *lists = (c[k] for c in batch.columns)
+                found = _hits(lists, phrases, slack)
+                columns = zip(*found.values(), strict=True) if found else ([], [], [])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard.as_py()] * len(found), pa.int64()), pa.array(list(found), pa.int32()),
+                     *(pa.array(list(c), t) for c, t in zip(columns, types, strict=True))],
+                    ["shard", "row", "spans", "items", "near_items"])
 
-    return index.mapInArrow(search, schema)
+    return index.select("shard", "n_words", "terms", "ends", "places").mapInArrow(search, _HITS)
 
 
 def find_phrases(index: DataFrame, tests: DataFrame, item_id: str = "item_id", text: str = "text",
@@ -230,13 +270,19 @@ def find_phrases(index: DataFrame, tests: DataFrame, item_id: str = "item_id", t
     """
     if not 0 <= slack <= MAX_SLACK:
         raise ValueError(f"slack must lie between 0 and {MAX_SLACK}")
-    schema = _FOUND.format(name=f"`{name}`", id=index.schema["ids"].dataType.elementType.simpleString())
-    blocks = [_look_up(index, b, slack, schema) for b in _phrase_blocks(tests, item_id, text, length)]
+    spark = index.sparkSession
+    folder = run_folder(spark, "phrase_hits")
+    spark.createDataFrame([], _HITS).write.parquet(folder)
+    for phrases in _phrase_blocks(tests, item_id, text, length):
+        _look_up(index, phrases, slack).write.mode("append").parquet(folder)
     listed = lambda c: F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_list(c))))).alias(c)
-    found = (reduce(DataFrame.union, blocks).groupBy("shard", "row")
-             .agg(F.first(name).alias(name), F.first("n_words").alias("n_words"),
-                  F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-                  listed("items"), listed("near_items")))
+    hits = (spark.read.schema(_HITS).parquet(folder).groupBy("shard", "row")
+            .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), listed("items"), listed("near_items")))
+    rows = (index.select("shard", F.posexplode(F.arrays_zip("ids", "n_words")).alias("row", "of"))
+                 .select("shard", "row", F.col("of.ids").alias(name), F.col("of.n_words").cast("long").alias("n_words")))
+    none = lambda c: F.coalesce(c, F.array().cast(hits.schema[c].dataType)).alias(c)
+    found = rows.join(hits, ["shard", "row"], "left").select(
+        "shard", "row", name, "n_words", none("spans"), none("items"), none("near_items"))
     zero = F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n"))
     covered = F.aggregate("spans", zero, lambda a, s: F.struct(
         F.greatest(a["upto"], s["stop"]).alias("upto"),
