@@ -111,11 +111,13 @@ def _requests(blocks: DataFrame, parts: int) -> DataFrame:
                 for order, keys, at in ((1, block.words, block.word), (2, pairs, pair)):
                     fit, tune = (np.bincount(at[role == r], minlength=keys.size).astype(np.int32) for r in (FIT, TUNE))
                     edges = [0, *np.searchsorted(keys, borders).tolist(), keys.size]
-                    cuts = list(zip(edges, edges[1:], strict=False))
+                    # Parts that a block has nothing for are not asked, so a block's rows never
+                    # outnumber its words and pairs, however many parts there are.
+                    cuts = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([name.as_py()] * parts), pa.array([order] * parts, pa.int32()),
-                        pa.array(range(parts), pa.int32()),
-                        *(pa.array([pack(x[a:b]) for a, b in cuts]) for x in (keys, fit, tune))],
+                        pa.array([name.as_py()] * len(cuts)), pa.array([order] * len(cuts), pa.int32()),
+                        pa.array([k for k, _, _ in cuts], pa.int32()),
+                        *(pa.array([pack(x[a:b]) for _, a, b in cuts]) for x in (keys, fit, tune))],
                         ["block", "n", "part", "keys", "fit", "tune"])
 
     return blocks.mapInArrow(ask, "block long, n int, part int, keys binary, fit binary, tune binary")
@@ -135,9 +137,10 @@ def _add_up(asked: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out | {"known": [int((total > 0).sum()), *[0] * (len(asked) - 1)]})
 
 
-def _answered(blocks: DataFrame, answers: DataFrame, kind: str) -> DataFrame:
+def _answered(blocks: DataFrame, answers: DataFrame, kind: str, tasks: int) -> DataFrame:
     """Blocks with their answers: counts of the texts to fit on, or of all training texts."""
     parts = F.struct("n", "part", F.col(kind).alias("totals"))
+    answers = answers.repartition(tasks, "block")
     return blocks.join(answers.groupBy("block").agg(F.array_sort(F.collect_list(parts)).alias("answers")), "block")
 
 
@@ -223,13 +226,15 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     role = F.when(F.coalesce(train, F.lit(False)), F.when(tuned, TUNE).otherwise(FIT)).otherwise(0)
     blocks = _blocks(docs, doc_id, text, role)
     parts = blocks.count() // BLOCKS_PER_PART + 1
-    answers = stored(_requests(blocks, parts).groupBy("n", "part").applyInPandas(
+    # As many tasks as there are parts of words and of pairs, so no task grows with the corpus.
+    asked = _requests(blocks, parts).repartition(2 * parts, "n", "part")
+    answers = stored(asked.groupBy("n", "part").applyInPandas(
         _add_up, "block long, n int, part int, fit binary, full binary, known long"), "token_counts")
     size = lambda r: F.coalesce(F.sum(F.when(F.col("x.roles") == r, F.col("x.counts").cast("long"))), F.lit(0))
     n_fit, n_tune = blocks.select(F.explode(F.arrays_zip("roles", "counts")).alias("x")).agg(size(FIT), size(TUNE)).first()
     n_known = answers.filter("n = 1").agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     tuning = blocks.filter(F.element_at("roles", 1) == TUNE)
-    weights = learn_weights(_tuning_events(_answered(tuning, answers, "fit"), n_fit, n_known))
+    weights = learn_weights(_tuning_events(_answered(tuning, answers, "fit", 2 * parts), n_fit, n_known))
     total = n_fit + n_tune
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,5 +255,5 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                     [doc_id, "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    return _answered(blocks, answers, "full").mapInArrow(score, f"`{doc_id}` {id_type}, trained boolean, n_tokens long, n_known long, "
+    return _answered(blocks, answers, "full", 2 * parts).mapInArrow(score, f"`{doc_id}` {id_type}, trained boolean, n_tokens long, n_known long, "
                                       "train_tokens long, base_score double, score double")
