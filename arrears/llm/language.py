@@ -76,24 +76,33 @@ def presence(pieces: list[bytes]) -> np.ndarray:
 
 
 def fit(texts: list[bytes], labels: list[str], n_landmarks: int = 160, ridge: float = 0.1) -> Model:
-    """Learn from labelled cleaned texts; landmarks are taken in turn from each language."""
+    """Learn from labelled cleaned texts; landmarks are taken in turn from each language.
+
+    The regression's sums are added up over ``ROWS`` pieces at a time, so memory does not grow
+    with the texts.
+    """
     languages = sorted(set(labels))
     pieces, row, _ = _pieces(texts)
-    rows = presence(pieces)
-    truth = np.array([languages.index(x) for x in labels])[row]
+    number = {language: k for k, language in enumerate(languages)}
+    truth = np.array([number[x] for x in labels])[row]
     turn = np.empty(truth.size, np.int64)
     for k in range(len(languages)):
         turn[truth == k] = np.arange((truth == k).sum())
-    landmarks = rows[np.argsort(turn, kind="stable")[:n_landmarks]].T.copy()
+    landmarks = presence([pieces[i] for i in np.argsort(turn, kind="stable")[:n_landmarks]]).T.copy()
     values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(np.float64))
     good = values > 1e-6
     nystrom = vectors[:, good] / np.sqrt(values[good])
-    mapped = (rows @ landmarks) @ nystrom
     # Each language weighs the same, however many of its texts were given.
     weight = 1 / np.bincount(truth)[truth]
-    target = (truth[:, None] == np.arange(len(languages))).astype(float)
-    inner = (mapped * weight[:, None]).T @ mapped + ridge * np.eye(mapped.shape[1]) / truth.size
-    learned = np.linalg.solve(inner, (mapped * weight[:, None]).T @ target)
+    inner = ridge * np.eye(nystrom.shape[1]) / truth.size
+    outcome = np.zeros((nystrom.shape[1], len(languages)))
+    for i in range(0, truth.size, ROWS):
+        some = slice(i, i + ROWS)
+        mapped = (presence(pieces[some]) @ landmarks) @ nystrom
+        weighed = (mapped * weight[some, None]).T
+        inner += weighed @ mapped
+        outcome += weighed @ (truth[some, None] == np.arange(len(languages)))
+    learned = np.linalg.solve(inner, outcome)
     return Model(languages, landmarks, (nystrom @ learned).astype(np.float32))
 
 
@@ -109,27 +118,37 @@ def predict(model: Model, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
 
 
 def sample_labelled(docs: DataFrame, text: str, label: str, per_language: int, max_chars: int,
-                    key: Column) -> DataFrame:
-    """About ``per_language`` labelled texts of each language, picked by a hash of ``key``."""
-    usable = docs.filter(F.col(label).isNotNull() & (F.length(text) <= max_chars) & has_letter(F.col(text)))
+                    most: int) -> DataFrame:
+    """About ``per_language`` distinct labelled texts of each language, picked by a hash of the text.
+
+    With so many languages that this would exceed ``most``, each gets an equal part of ``most``.
+    Of a text longer than ``max_chars`` a passage of that length is taken, at a place set by its hash.
+    """
+    usable = (docs.filter(F.col(label).isNotNull() & has_letter(F.col(text)))
+                  .select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"),
+                          F.xxhash64(text, F.lit("sample")).alias("hash")))
     # One number per language; the texts themselves are filtered where they are.
-    counts = usable.groupBy(F.col(label).cast("string")).count().collect()
+    counts = usable.groupBy("label").agg(F.approx_count_distinct("hash").alias("n")).collect()
     if not counts:
-        return usable.select(cleaned(F.col(text)).alias("text"), F.lit("").alias("label"))
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r[0], min(1.0, per_language / r[1]))))
-    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    return (usable.filter(place < F.element_at(share, F.col(label).cast("string")))
-                  .select(cleaned(F.col(text)).alias("text"), F.col(label).cast("string").alias("label")))
+        return usable.select(cleaned(F.col("text")).alias("text"), "label")
+    each = min(per_language, max(1, most // len(counts)))
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["label"], min(1.0, each / max(1, r["n"])))))
+    place = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
+    room = F.greatest(F.length("text") - max_chars, F.lit(0)) + 1
+    passage = F.substring(F.col("text"), (F.pmod("hash", room) + 1).cast("int"), F.lit(max_chars))
+    return (usable.filter(place < F.element_at(share, F.col("label"))).withColumn("text", passage)
+                  .filter(has_letter(F.col("text"))).select(cleaned(F.col("text")).alias("text"), "label").distinct())
 
 
-def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
+def train(docs: DataFrame, text: str = "text", label: str = "lang",
           per_language: int = 400, max_chars: int = 20_000, most: int = 20_000) -> Model | None:
     """Learn from a sample of the labelled rows of ``docs``.
 
-    The sample has about ``per_language`` texts of each language, each of at most ``max_chars``
-    characters, and at most ``most`` in all; this bounds what the driver holds.
+    The sample has about ``per_language`` texts of each language, each cut to at most
+    ``max_chars`` characters, and about ``most`` in all, shared evenly by all languages; this
+    bounds what the driver holds.
     """
-    rows = sample_labelled(docs, text, label, per_language, max_chars, F.col(key)).limit(most).collect()
+    rows = sample_labelled(docs, text, label, per_language, max_chars, most).collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["text"])))
     return fit([bytes(r["text"]) for r in rows], [r["label"] for r in rows]) if rows else None
 
