@@ -9,7 +9,8 @@ repeated votes change nothing and a template may have any length.
 * A diagonal with all votes of a template is an exact occurrence of it.
 * Diagonals at most ``slack`` apart are merged, which bridges words that were added or left
   out. The merged span of a sentence is verified: it must hold ``min_share`` of the sentence's
-  runs and be at most half as long again as the sentence.
+  runs and be at most half as long again as the sentence. Where sentences begin alike, the one
+  that explains most of the text counts, so a notice gets the label of its own license only.
 * Of a whole license text, any passage of ``min_words`` words counts. Licenses share passages, so
   one that lies inside a longer passage of another license text is left out.
 
@@ -51,14 +52,22 @@ SENTENCES = {
     "permitted provided that the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noderivs": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "this work is licensed under a creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
-# Whole license texts, of which any longer passage is recognised.
+# Whole license texts, of which any longer passage is recognised. The Creative Commons licenses have
+# most of their text in common, so a passage of one names the family only.
 TEXTS = {
     "Apache-2.0": "apache",
     "BSD-3-Clause": "bsd",
-    "CC-BY-SA-4.0": "cc-by",
+    "CC-BY-SA-4.0": "creative-commons",
     "GPL-1.0": "gpl",
     "GPL-2.0": "gpl",
     "GPL-3.0": "gpl",
@@ -157,11 +166,14 @@ def license_spans(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
                             .when(F.col("size") == RUN, F.col("seen") + RUN - 1 >= min_words)
                             .otherwise((F.col("share") >= min_share)
                                        & (F.col("stop") - F.col("start") <= 1.5 * (F.col("runs") + 1)))))
-    # The longest passage that reaches as far; of equal ones, that with the most votes.
-    extent = F.struct("stop", -F.col("start"), "seen")
-    outer = F.max(extent).over(Window.partitionBy("text_a", "text_b", "size").orderBy("start", F.desc("stop"), F.desc("seen")))
-    return (spans.withColumn("inside", (F.col("size") == RUN) & (outer != extent)).filter("NOT inside")
-                 .drop("template", "size", "runs", "merged", "passage", "seen", "inside"))
+    # The longest passage that reaches as far; of equal ones, that with the most votes, and of
+    # sentences with equal votes that which is more complete.
+    spans = spans.withColumn("complete", F.when(F.col("size") == PAIR, F.col("share")).otherwise(0.0))
+    extent = F.struct("stop", -F.col("start"), "seen", "complete")
+    outer = F.max(extent).over(Window.partitionBy("text_a", "text_b", "size", "exact").orderBy(
+        "start", F.desc("stop"), F.desc("seen"), F.desc("complete")))
+    return (spans.withColumn("inside", ~F.col("exact") & (outer != extent)).filter("NOT inside")
+                 .drop("template", "size", "runs", "merged", "passage", "seen", "complete", "inside"))
 
 
 def _text_hashes(text: str) -> list[Column]:
