@@ -4,7 +4,8 @@ A chat service may log a conversation again after every turn. Such a snapshot is
 of a longer conversation. Rolling hashes of each conversation's turns name all its beginnings; a
 conversation whose last hash is the beginning of a longer one is dropped by an anti-join, and
 of equal conversations the one with the smallest id stays. What is left is rendered for
-training, each turn between ``<|im_start|>`` and ``<|im_end|>`` marks.
+training, each turn between ``<|im_start|>`` and ``<|im_end|>`` marks. Marks that a role or text
+itself holds are broken up by spaces (``< |im_end| >``), so no text can pose as another turn.
 
 Turns are ordered by turn number, then role and text; a null number comes first. Repeated rows
 count once. A null role reads ``user``, a null text is empty. Rows without a conversation id
@@ -50,8 +51,14 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
                  .select("conv_id", F.col("place").alias("n_turns")))
 
 
+def without_marks(text: Column) -> Column:
+    """Break up turn marks. Nothing is taken out, so what is left cannot close up to a new mark."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+
+
 def rendered(role: Column, text: Column) -> Column:
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
+    return F.concat(F.lit("<|im_start|>"), without_marks(role), F.lit("\n"), without_marks(text),
+                    F.lit("<|im_end|>\n"))
 
 
 def format_chats(conversations: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
