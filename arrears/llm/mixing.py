@@ -130,21 +130,21 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
         words, target = int(of_source["source_size"].iloc[0]), float(of_source["target"].iloc[0])
         whole = min(int(target // words), MOST) if words else 0
         budget = round(target - whole * words) if whole < MOST else 0
-        return pd.DataFrame({"__source": of_source["__source"], "__size": lengths, "whole": whole,
+        return pd.DataFrame({"__source": of_source["__source"], "__size": lengths, "__whole": whole,
                              "picked": fit_budget(budget, lengths, n, seed)})
 
     lengths = counts.groupBy("__source", "__size").agg(F.sum("n").alias("n")).join(targets, "__source")
     plans = lengths.groupBy("__source").applyInPandas(
-        plan, "__source string, __size long, whole int, picked long")
+        plan, "__source string, __size long, __whole int, picked long")
     # Of each length, take whole slots of the seeded order and part of one slot.
     before = (Window.partitionBy("__source", "__size").orderBy("__slot")
                     .rowsBetween(Window.unboundedPreceding, -1))
     quotas = (counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
                     .join(plans, ["__source", "__size"]).join(targets, "__source")
-                    .select("__source", "__size", "__slot", "source_size", "target", "whole",
-                            (F.col("picked") - F.col("before")).alias("quota")))
+                    .select("__source", "__size", "__slot", "source_size", "target", "__whole",
+                            (F.col("picked") - F.col("before")).alias("__quota")))
     in_slot = Window.partitionBy("__source", "__size", "__slot").orderBy(F.xxhash64(doc_id, F.lit(seed)), doc_id)
-    picked = (F.row_number().over(in_slot) <= F.col("quota")).cast("int")
+    picked = (F.row_number().over(in_slot) <= F.col("__quota")).cast("int")
     return (keyed.join(quotas, ["__source", "__size", "__slot"])
-                 .withColumn("taken", F.col("__size") * (F.col("whole") + picked))
-                 .drop("__source", "__size", "__slot", "whole", "quota"))
+                 .withColumn("taken", F.col("__size") * (F.col("__whole") + picked))
+                 .drop("__source", "__size", "__slot", "__whole", "__quota"))
