@@ -7,6 +7,8 @@ as the next one's input, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,30 @@ from arrears.llm.storage import stored
 from arrears.sources.tables import read_table
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter in it.
+def known_languages(spark: SparkSession, docs: DataFrame, root: str,
+                    languages: Collection[str] | None = None) -> DataFrame:
+    """Give documents without a language the one they are written in, and drop those without any.
 
-    All others stay, also when no language could be learned from the labels.
+    A null ``lang`` is filled by the language model, which learns from the labelled documents.
+    Documents with no text or no letter in it go. With ``languages``, so do those that are written
+    in another one, whatever their label says. When no language could be learned, all documents
+    with letters stay and ``lang`` is left as it is.
     """
-    found = language.with_language(docs, language.train(docs))
-    return found.filter(language.has_letter(F.col("text"))).select(*docs.columns)
+    model = language.train(docs)
+    found = language.with_language(docs, model).filter(language.has_letter(F.col("text")))
+    if model is None:
+        return found.select(*docs.columns)
+    if languages is not None:
+        found = found.filter(F.col("lang_pred").isin(*languages))
+    return found.withColumn("lang", F.coalesce("lang", F.col("lang_pred"))).select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take out the lines that ten or more documents share, and count characters anew."""
+    """Take out the lines that ten or more documents share, and count characters anew if they are given."""
     kept = line_runs.drop_frequent_lines(docs, min_docs=10)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
