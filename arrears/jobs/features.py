@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arrears.functions.columns import ratio
 from arrears.jobs.common import ordered, raw, valid_payments
 from arrears.jobs.metrics import latest_touch_attribution
-from arrears.operators.ranking import quantile_groups
+from arrears.operators.ranking import numbered, quantile_groups
 from arrears.plans import checks as k
 from arrears.plans import clean as c
 from arrears.plans import experiments as x
@@ -20,12 +20,14 @@ from arrears.plans import intervals as iv
 from arrears.plans import metrics as m
 from arrears.plans import propensity as pr
 from arrears.plans import survival
+from arrears.plans import targeting as t
 from arrears.session import run_folder
 from arrears.sources.sinks import write_and_read
 
 # Default as-of time of the feature jobs (just after the event span).
 DEFAULT_AS_OF = "2026-09-01 00:00:00"
 PROPENSITY_AS_OF = "2026-08-01 00:00:00"
+TARGET_DATE = "2026-08-01"
 # Pilot design: cutoff, pre and post periods (month starts, end exclusive).
 PILOT_CUTOFF = "2026-03-01 00:00:00"
 PRE_PERIOD = ("2026-01-01", "2026-03-01")
@@ -168,6 +170,37 @@ def payment_propensity(spark: SparkSession, root: str, as_of: str = PROPENSITY_A
                   .select("account_id", "score", "decile", F.coalesce("paid", F.lit(0)).alias("paid_next_30d")))
 
 
+def daily_targeting_plan(spark: SparkSession, root: str, target_date: str = TARGET_DATE, folder: str | None = None) -> DataFrame:
+    """Accounts to contact on ``target_date``, those expected to pay most within 30 days first.
+
+    Nothing dated or received on that day or later is used. The plan is stored by target date, with a
+    report of how well earlier estimates matched a period that they were not learned from.
+    """
+    folder, day = folder or run_folder(spark, "targeting_plan"), f"target_date={target_date}"
+    now = F.lit(target_date).cast("date").cast("timestamp_ntz")
+    received = lambda name, read: read(spark, root, name).filter((F.col("event_at") < now) & (F.col("ingested_at") < now))
+    accounts = ordered(spark, root, "accounts")
+    # Accounts on the plan are described even if their opening is dated later.
+    opened = accounts.filter("account_id IS NOT NULL").groupBy("account_id").agg(
+        F.least(F.min("opened_at"), now - F.expr("INTERVAL 1 SECOND")).alias("opened_at"))
+    paid = write_and_read(g.golden_payments(received("payments", ordered), accounts).filter("is_valid_recovery = 1"),
+                          f"{folder}/payments/{day}")
+    promises = raw(spark, root, "promises_to_pay").filter(F.col("created_at") < now).distinct()
+    described = write_and_read(t.with_amounts(pr.described_accounts(
+        _spine(spark, root).join(opened, "account_id"), paid, c.clean_calls(received("calls", raw)), promises,
+        f"{target_date} 00:00:00"), paid, target_date), f"{folder}/described/{day}")
+    counts = pr.code_counts(described)
+    write_and_read(t.tested_estimates(described, counts), f"{folder}/tested/{day}")
+    estimate = t.expected_recovery(pr.fit_weights(counts), t.payer_amounts(described))
+    open_ones = t.workable_accounts(raw(spark, root, "accounts_eligibility"), raw(spark, root, "account_status_history"), target_date)
+    plan = (described.filter("back = 0").select("account_id", estimate.alias("expected_recovery")).join(open_ones, "account_id")
+                     .join(t.calls_left(raw(spark, root, "calls"), target_date), "account_id", "left")
+                     .fillna(t.CALLS_A_WEEK, ["calls_left"]).filter("calls_left > 0"))
+    ranked = numbered(plan, [F.desc("expected_recovery"), F.asc("account_id")], "priority", f"{folder}/ranges/{day}")
+    return write_and_read(ranked.select("account_id", "calls_left", "expected_recovery", F.col("priority").cast("int").alias("priority")),
+                          f"{folder}/plan/{day}")
+
+
 def time_to_payment_curves(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Share of placed accounts still unpaid after each day, per risk segment."""
     return survival.time_to_payment_curves(raw(spark, root, "accounts_eligibility"), _spine(spark, root),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrears.sources.sinks import write_and_read
+
 _PART_BITS = 8
 
 
@@ -40,3 +42,19 @@ def quantile_groups(df: DataFrame, score: str, key: str, groups: int, out: str)
                           F.sum("__n").over(Window.partitionBy()).alias("__all"))
     nth: Column = F.floor((F.col("__start") + F.col("__nth") - 1) * groups / F.col("__all")) + 1
     return placed.join(starts, score).withColumn(out, nth.cast("int")).drop("__nth", "__start", "__all")
+
+
+def numbered(df: DataFrame, order: list[Column], out: str, path: str) -> DataFrame:
+    """Number all rows from 1 along ``order``, which must tell any two rows apart.
+
+    Rows are dealt into ranges of the order and stored with their range at ``path``, a new folder.
+    Each range is then sorted by itself and starts after the rows of those before it.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = write_and_read(df.repartitionByRange(parts, *order).withColumn("__range", F.spark_partition_id()), path)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+                   .select("__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start")))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return (dealt.withColumn("__place", place).join(starts, "__range")
+                 .withColumn(out, F.col("__start") + F.col("__place")).drop("__range", "__place", "__start"))
