@@ -161,6 +161,12 @@ def test_fingerprint_links_connect_all_close_points(spark):
     assert groups(lambda p: got.get(p, p)) == groups(root.get)
 
 
+def test_links_are_never_gathered_for_a_broadcast(spark, tmp_path):
+    spark.range(5000).select(F.xxhash64("id").alias("point")).write.parquet(str(tmp_path / "points"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "points")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_comes_near_its_targets(docs):
     sized = docs.withColumn("size", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), "[ \t-\r]+"), "")))
     got = mixing.mix_sources(sized).collect()
