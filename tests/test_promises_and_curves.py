@@ -163,3 +163,14 @@ def test_intervals_have_the_width_that_theory_gives(spark, data_dir):
     effect = got["pilot_effect", None]
     assert checked and effect["high"] - effect["low"] == pytest.approx(width, rel=0.2)
     assert {tuple(r) for r in fj.kpi_intervals(spark, root, seed=3).collect()} == set(map(tuple, rows))
+
+
+def test_accounts_are_dealt_evenly_before_their_weights_are_drawn(spark):
+    parts = spark.sql("SELECT 'k' AS kpi, date'2026-01-01' AS month, string(id) AS account_id, id AS y, 1L AS x FROM range(0, 400, 1, 1)")
+    sums = intervals.replicate_sums(parts, 1, 20)
+    assert "RepartitionByExpression [draw" in sums._jdf.queryExecution().optimizedPlan().toString()
+    draws = np.array([r[0] for r in parts.selectExpr("xxhash64(1, account_id)").collect()], np.int64)
+    weights = intervals.poisson_weights(draws, 20).astype(int)
+    ids = np.array([r["y"] for r in parts.collect()])
+    assert {r["replicate"]: (r["y"], r["x"]) for r in sums.collect()} == {
+        i: (int(ids @ weights[:, i]), int(weights[:, i].sum())) for i in range(20)}
