@@ -144,3 +144,8 @@ def test_linked_borrowers_equal_union_find(spark, request, tmp_path, tables):
             want[i] = (min(ids), len(ids), len(own), sum(owed[a] for a in own))
     got = oj.linked_borrowers(spark, root).collect()
     assert {r[0]: tuple(r[1:]) for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("job", [mj.payment_contact_paths, mj.latest_touch_attribution])
+def test_events_are_cleaned_once(spark, small, job):
+    assert not [f for f in job(spark, small).inputFiles() if "/calls.parquet" in f]
