@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrears.jobs import metrics, operations
+from arrears.plans.operations import WEEK_US, contact_policy_breaches
 from arrears.plans.profile import exact_median
 
 
@@ -36,3 +37,13 @@ def test_median_equals_sorting_all_values(spark, values):
     table = spark.createDataFrame([(v,) for v in values], "x double")
     got = exact_median(table, F.col("x"), 0.5, "m").first()["m"]
     assert got == table.agg(F.median("x")).first()[0]
+
+
+def test_calls_of_a_busy_account_are_not_compared_with_all_of_their_week(spark):
+    # Made-up calls: two at the same time each, eight of them within seven days.
+    calls = spark.sql("""SELECT 'V1' AS vendor_id, 'A1' AS account_id, 'OUTBOUND' AS direction, 'UTC' AS timezone,
+        timestamp_ntz'2026-03-02 10:00:00' + make_dt_interval(day) AS event_at
+        FROM VALUES (0), (0), (1), (1), (2), (2), (3), (3), (7), (14) AS t(day)""")
+    found = contact_policy_breaches(calls)
+    assert [r["over_limit"] for r in found.collect()] == [2]
+    assert str(WEEK_US - 1) not in found._jdf.queryExecution().optimizedPlan().toString()
