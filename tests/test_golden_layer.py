@@ -1,10 +1,13 @@
 """Golden and clean layers against plain pandas versions of the same rules."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from arrears.plans import clean as c
 from arrears.plans import golden as g
-from arrears.sources.tables import read_ordered, read_table
+from arrears.sources.tables import RAW_SCHEMAS, SOURCE_ROW, read_ordered, read_table
 from tests import bruteforce as bf
 from tests.conftest import rows_of, rows_of_pandas
 
@@ -48,6 +51,24 @@ def test_golden_calls_keeps_reused_ids(spark, root):
     assert rows_of(got, cols) == rows_of_pandas(expected, cols)
 
 
+def test_golden_calls_deals_calls_by_id_only(spark, small):
+    got = g.golden_calls(read_ordered(spark, small, "calls"), read_table(spark, small, "accounts"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(call_id#\d+, \d+\)", plan)
+    # Only calls without an id are dealt by all their columns.
+    assert len(re.findall(r"Exchange hashpartitioning\(call_id#\d+, account_id", plan)) == 1
+
+
+def test_golden_calls_without_id(spark):
+    at = dt.datetime(2026, 3, 1)
+    row = lambda call, agent, n: (call, "A", "B", at, agent, "C", "OUT", "V", "ANSWERED", 5, "UTC", at, n)
+    raw = spark.createDataFrame([row(None, "X", 1), row(None, "X", 2), row(None, "Y", 3), row("1", "X", 4), row("1", "Y", 5),
+                                 row("1", "Y", 6)], f"{RAW_SCHEMAS['calls']}, {SOURCE_ROW} bigint")
+    accounts = spark.createDataFrame([("A", "B")], "account_id string, borrower_id string")
+    got = {r[SOURCE_ROW]: (r["call_id_rows"], r["call_agents"], r["call_id_conflict_flag"]) for r in g.golden_calls(raw, accounts).collect()}
+    assert got == {1: (None, None, 0), 3: (None, None, 0), 4: (2, 2, 1), 5: (2, 2, 1)}
+
+
 def test_clean_payments_and_borrowers(spark, root):
     got = c.clean_payments(read_ordered(spark, root, "payments"))
     assert rows_of(got, bf.PAYMENT_COLS) == rows_of_pandas(bf.clean_payments(root), bf.PAYMENT_COLS)
