@@ -87,6 +87,15 @@ def test_asof_is_independent_of_bucket_size(spark):
     assert all(r == results[0] for r in results)
 
 
+def test_asof_sorts_no_input_split(spark):
+    day = dt.datetime(2026, 3, 1)
+    left = spark.createDataFrame([("K", day)], "k string, t timestamp_ntz")
+    right = spark.createDataFrame([("K", day, "R")], "k string, rt timestamp_ntz, rid string")
+    plan = asof_latest(left, right, ["k"], "t", "rt", ["rid"])._jdf.queryExecution().executedPlan().toString().splitlines()
+    above = [plan[i - 1] for i, line in enumerate(plan) if "partial_min_by" in line]
+    assert above and not any("Exchange" in line for line in above)
+
+
 def test_any_touch_never_below_latest(spark, small):
     from arrears.jobs import metrics
     latest = {r["channel"]: r["payments"] for r in metrics.attribution_summary(spark, small).collect()}
