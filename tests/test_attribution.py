@@ -44,6 +44,17 @@ def test_window_edges(spark):
     assert got == {"P1": "CALL", "P2": "SMS", "P3": a.NO_TOUCH, "P4": a.NO_TOUCH, "P5": a.NO_TOUCH}
 
 
+def test_days_since_touch_are_those_of_the_latest_touch(spark):
+    pay_at = dt.datetime(2026, 5, 10, 12, 0)
+    ago = {"A1": 0, "A2": 2.5, "A3": 30, "A4": 30.5, "A5": -1}
+    p = spark.createDataFrame([(f"P{i}", i, pay_at, None) for i in (*ago, "A6")], PAY_SCHEMA)
+    t = spark.createDataFrame([(i, channel, pay_at - dt.timedelta(days=d), f"t{i}", None, None, None)
+                               for i, d in ago.items() for channel in ("CALL", "SMS")], TOUCH_SCHEMA)
+    got = {r["account_id"]: r["days_since_touch"] for r in a.days_since_touch(p, t, 30).collect()}
+    assert got == {"A1": 0, "A2": 2, "A3": 30, "A4": None, "A5": None, "A6": None}
+    assert got == {r["account_id"]: r["days_since_touch"] for r in a.latest_touch(p, t, 30).collect()}
+
+
 def test_asof_matches_brute_force_with_a_hot_account(spark):
     rng = random.Random(7)
     base = dt.datetime(2026, 1, 1)
