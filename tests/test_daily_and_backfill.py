@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from arrears.jobs import features as fj
 from arrears.jobs import incremental as ij
 from arrears.jobs import metrics as mj
-from arrears.plans import daily
+from arrears.plans import backfill, daily
+from arrears.plans import features as f
 from arrears.plans import golden as g
 from arrears.plans import incremental as inc
 from arrears.plans import metrics as m
@@ -67,6 +68,22 @@ def test_a_broken_batch_changes_nothing(spark, small, tmp_path):
     assert not (tmp_path / "s").exists()
 
 
+def test_features_can_be_read_from_stored_golden_calls(spark, small):
+    """The raw calls are not given, so they cannot be cleaned a second time."""
+    tables = {n: (read_ordered if n in ("accounts", "payments") else read_table)(spark, small, n)
+              for n in f.FEATURE_SOURCES if n != "calls"}
+    calls = g.golden_calls(read_ordered(spark, small, "calls"), tables["accounts"])
+    assert same(f.feature_table(tables, AS_OF, golden_calls=calls), fj.feature_table(spark, small, AS_OF))
+
+
+def test_backfilled_months_share_one_set_of_golden_calls(spark, small, tmp_path):
+    tables = {n: (read_ordered if n in ("accounts", "calls", "payments") else read_table)(spark, small, n) for n in f.FEATURE_SOURCES}
+    built = backfill.month_tables(tables, ["2026-02-01", "2026-03-01"], str(tmp_path))
+    for name in ("golden_calls", "golden_payments"):
+        assert all(str(tmp_path) in file for file in built[name].inputFiles())
+    assert not any("/calls.parquet" in file for file in built["account_feature_table"].inputFiles())
+
+
 def test_recorded_backfill_replaces_its_months_once(spark, small, tmp_path):
     state = str(tmp_path / "s")
     rows = ij.recorded_backfill(spark, small, "2026-02-01", "2026-03-31", state).collect()
