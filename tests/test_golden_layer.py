@@ -94,6 +94,15 @@ def test_exclusions_match_audit(spark, root):
     assert audit["accounts"]["golden_rows"] == audit["accounts"]["raw_rows"]
 
 
+def test_exclusions_take_first_copies_from_stored_calls(spark, root):
+    raws = {n: read_ordered(spark, root, n) for n in ("borrowers", "calls", "payments")}
+    stored = g.golden_calls(raws["calls"], read_table(spark, root, "accounts")).select(SOURCE_ROW)
+    got = g.data_quality_exclusions(raws, stored)
+    assert rows_of(got) == rows_of(g.data_quality_exclusions(raws))
+    expected = bf.load(root, "calls")
+    assert got.filter("dataset = 'calls'").count() == expected.drop(columns="srn").duplicated().sum()
+
+
 def test_source_order_is_file_order(spark, root):
     df = read_ordered(spark, root, "payments")
     expected = bf.load(root, "payments")
