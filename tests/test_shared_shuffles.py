@@ -44,3 +44,22 @@ def test_counts_of_ids_with_several_rows(spark):
     df = spark.createDataFrame(rows, "id string, value string, nth int")
     got = distinct_value_counts(df, "id", {"values": "value"}, rows="n", row_col="nth").collect()
     assert {r["id"]: (r["n"], r["values"]) for r in got} == {"a": (3, 2), "b": (1, 0), "c": (2, 1), "d": (2, 1)}
+
+
+def test_journeys_sort_events_once(spark, plan):
+    pays = spark.createDataFrame([], "account_id string, payment_id string, event_at_utc timestamp_ntz")
+    touches = spark.createDataFrame([], "account_id string, channel string, touch_id string, touch_at timestamp_ntz")
+    text = plan(journey_steps(pays, touches, "2026-09-01", 30))
+    assert sum("Exchange hashpartitioning" in line and "Reused" not in line for line in text.splitlines()) <= 4
+
+
+def test_journeys_across_days_and_open_ones(spark):
+    at = lambda month, day, hour=12: dt.datetime(2026, month, day, hour)
+    # Invented events: A pays after midnight, starts again and stays open; B is lost, then open.
+    touches = spark.createDataFrame([("A", "SMS", "1", at(3, 1, 23)), ("A", "CALL", "2", at(3, 1, 23)), ("A", "CALL", "3", at(8, 20)),
+                                     ("A", "SMS", "4", at(8, 30)), ("B", "CALL", "5", at(1, 1)), ("B", "CALL", "6", at(1, 1)),
+                                     ("B", "SMS", "7", at(8, 25))], "account_id string, channel string, touch_id string, touch_at timestamp_ntz")
+    pays = spark.createDataFrame([("A", "p", at(3, 2, 0)), ("A", "q", at(3, 2, 1))], "account_id string, payment_id string, event_at_utc timestamp_ntz")
+    got = Counter((r["account_id"], r["came_from"], r["state"]) for r in journey_steps(pays, touches, "2026-09-01", 30).collect())
+    assert got == Counter([("A", "START", "CALL"), ("A", "CALL", "SMS"), ("A", "SMS", "PAID"),
+                           ("B", "START", "CALL"), ("B", "CALL", "CALL"), ("B", "CALL", "LOST")])
