@@ -63,3 +63,16 @@ def test_journeys_across_days_and_open_ones(spark):
     got = Counter((r["account_id"], r["came_from"], r["state"]) for r in journey_steps(pays, touches, "2026-09-01", 30).collect())
     assert got == Counter([("A", "START", "CALL"), ("A", "CALL", "SMS"), ("A", "SMS", "PAID"),
                            ("B", "START", "CALL"), ("B", "CALL", "CALL"), ("B", "CALL", "LOST")])
+
+
+def test_tasks_grow_in_number_not_in_size(spark, data_dir, plan, monkeypatch):
+    from arrears.operators import dealing
+    root = f"{data_dir}/sf0.001"
+    text = plan(g.golden_calls(read_ordered(spark, root, "calls"), read_table(spark, root, "accounts"), rows=10_000_000))
+    assert "REPARTITION_BY_NUM" in text
+    touches = read_table(spark, root, "message_events").selectExpr(
+        "account_id", "channel", "event_at AS touch_at", "string(message_id) AS touch_id", "'' AS agent_id", "'' AS campaign_id", "'' AS vendor_id")
+    pays = read_table(spark, root, "payments").withColumnRenamed("event_at", "event_at_utc")
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 10)
+    text = plan(latest_prior_touch(pays, touches))
+    assert f", {-(-touches.count() // 10)}), REPARTITION_BY_NUM" in text
